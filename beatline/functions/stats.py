@@ -72,14 +72,15 @@ def array_stats_array(df: DataFrame, array_col: str, out_col: str) -> DataFrame:
 def grouped_stats(df: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     """The nine statistics of ``value`` per group, plus ``n`` (values used).
 
-    Nulls and NaN are left out. Sums and moments use Spark's partial
+    Nulls and NaN are left out; a group with no values left keeps its row,
+    with ``n`` = 0 and null statistics. Sums and moments use Spark's partial
     aggregation. The exact median counts each distinct value once per group and
     finds the middle ranks with a running total, so a group never has to hold
     its values in memory at once.
     """
     v = F.col(value)
-    clean = df.where(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("v"))
-    sums = clean.groupBy(*keys).agg(
+    masked = df.select(*keys, F.when(~F.isnan(v), v).alias("v"))
+    sums = masked.groupBy(*keys).agg(
         F.count("v").alias("n"),
         F.avg("v").alias("mean"),
         F.stddev_pop("v").alias("std"),
@@ -91,7 +92,7 @@ def grouped_stats(df: DataFrame, keys: list[str], value: str = "value") -> DataF
         F.skewness("v").alias("_skew"),
         F.kurtosis("v").alias("_kurt"),
     )
-    median = exact_median(clean, keys, "v")
+    median = exact_median(masked.where(F.col("v").isNotNull()), keys, "v")
     out = sums.join(median, keys, "left")
     flat = F.col("max") == F.col("min")
     total = F.col("_abs")
