@@ -212,3 +212,13 @@ def backfill_features(spark: SparkSession, folder: str, topic: str = TOPIC,
     bounds = logsrc.fixed_bounds(log, topic)
     rows = logsrc.range_scan(log, topic, logsrc.scan_ranges(bounds, starts, ends))
     return feature_batch_rows(messages.parse_messages(rows))
+
+
+def raw_archive(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
+    """Append the topic's parsed messages to a raw archive folder; the new lines read back."""
+    import uuid
+
+    ws = new_workspace(spark, "raw-archive")
+    parsed = messages.parse_messages(signal_log(spark, folder).where(F.col("topic") == topic))
+    path = outputs.append_raw(parsed, ws.archive, uuid.uuid4().hex)
+    return outputs.read_raw(spark, path)

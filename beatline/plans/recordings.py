@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from beatline.functions import features, messages
 from beatline.operators import recordings as rec
 from beatline.operators import segments as seg
+from beatline.plans.ingest import new_workspace
 from beatline.plans.signals import widen
 from beatline.sources.tables import ecg_annotations, ecg_samples, recordings
 
@@ -47,6 +48,21 @@ def record_feature_rows(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, invalid
 
 
+def record_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 54 features of every annotated beat segment, keyed by record and annotation.
+
+    Annotations left out (no samples in the window, or an invalid segment) are
+    written with their reason to a reject folder of the run.
+    """
+    samples, annotations = ecg_samples(spark, folder), ecg_annotations(spark, folder)
+    segments = seg.segments_as_messages(seg.beat_segments(samples, annotations))
+    rows, invalid = record_feature_rows(segments)
+    ws = new_workspace(spark, "record-features")
+    no_segment = seg.segment_rejects(samples, annotations)
+    no_segment.unionByName(invalid).write.mode("overwrite").parquet(f"{ws.rejects}/record_features")
+    return rows
+
+
 def lead_select(spark: SparkSession, folder: str, lead: int = 0) -> DataFrame:
     """One lead of every recording as a one-channel sample table."""
     return rec.lead_select(ecg_samples(spark, folder), lead)

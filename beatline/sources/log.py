@@ -26,12 +26,18 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def stream_log_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file-backed log as a stream, from the earliest files; new files arrive as new rows."""
+def stream_log_files(spark: SparkSession, folder: str, file_glob: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file-backed log folder as a stream, from the earliest files; new files arrive as new rows.
+
+    ``file_glob`` keeps only matching file names when the folder holds other files.
+    """
     reader = spark.readStream.schema(LOG_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def kafka_offsets_json(topic: str, offsets: dict[int, int]) -> str:
@@ -77,8 +83,8 @@ def range_scan(log: DataFrame, topic: str, ranges: DataFrame) -> DataFrame:
     """Rows of ``topic`` with start_offset <= offset < end_offset of their partition's range.
 
     ``ranges`` is (partition, start_offset, end_offset), one row per partition;
-    partitions without a range give no rows. The global bounds are also applied
-    as literals so the Parquet scan can skip row groups.
+    partitions without a range give no rows. The topic filter is pushed into
+    the Parquet scan; the range table is broadcast after a size check.
     """
     small = sized_broadcast(ranges.select("partition", "start_offset", "end_offset"))
     rows = log.where(F.col("topic") == topic).join(small, "partition", "inner")
