@@ -70,3 +70,76 @@ def offsets_for_time(spark: SparkSession, folder: str, topic: str = TOPIC,
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of missing offsets inside each topic partition."""
     return off.offset_gaps(signal_log(spark, folder))
+
+
+# DuckDB SQL over the tables (registered as views by name) stating what each
+# job returns; the tests compare the jobs with it.
+
+LOG_RANGE_SCAN_SQL = """
+SELECT topic, "partition", "offset", key, value, "timestamp"
+FROM signal_log WHERE topic = 'ecg-signals'
+"""
+
+NEXT_OFFSETS_SQL = """
+SELECT topic, "partition", max("offset") + 1 AS next_offset
+FROM signal_log GROUP BY topic, "partition"
+"""
+
+OFFSETS_FOR_TIME_SQL = """
+SELECT topic, "partition",
+       coalesce(min(CASE WHEN "timestamp" >= TIMESTAMPTZ '2026-03-05 00:00:00+00' THEN "offset" END),
+                max("offset") + 1) AS "offset"
+FROM signal_log WHERE topic = 'ecg-signals' GROUP BY topic, "partition"
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM (SELECT topic, "partition", "offset",
+             lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+      FROM signal_log)
+WHERE "offset" - prev > 1
+"""
+
+RESUME_UNREAD_SQL = """
+WITH cur AS (
+  SELECT "partition", arg_max(next_offset, saved_at) AS nx FROM log_cursors
+  WHERE pipeline = 'combined' AND topic = 'ecg-signals' GROUP BY "partition")
+SELECT s.topic, s."partition", s."offset", s.key, s.value, s."timestamp"
+FROM signal_log s LEFT JOIN cur ON cur."partition" = s."partition"
+WHERE s.topic = 'ecg-signals' AND (cur.nx IS NULL OR s."offset" >= cur.nx)
+"""
+
+CURRENT_CURSORS_SQL = """
+WITH latest AS (
+  SELECT pipeline, topic, "partition", arg_max(next_offset, saved_at) AS next_offset, max(saved_at) AS saved_at
+  FROM log_cursors WHERE topic = 'ecg-signals' GROUP BY pipeline, topic, "partition"),
+parts AS (
+  SELECT topic, "partition", min("offset") AS start_offset FROM signal_log
+  WHERE topic = 'ecg-signals' GROUP BY topic, "partition"),
+pairs AS (
+  SELECT p.pipeline, parts.topic, parts."partition", parts.start_offset
+  FROM (SELECT DISTINCT pipeline FROM log_cursors) p CROSS JOIN parts)
+SELECT coalesce(pairs.pipeline, latest.pipeline) AS pipeline, 'ecg-signals' AS topic,
+       coalesce(pairs."partition", latest."partition") AS "partition",
+       coalesce(latest.next_offset, pairs.start_offset) AS next_offset, latest.saved_at
+FROM pairs FULL OUTER JOIN latest
+  ON pairs.pipeline = latest.pipeline AND pairs."partition" = latest."partition"
+"""
+
+CONSUMER_LAG_SQL = """
+WITH parts AS (
+  SELECT "partition", min("offset") AS lo, max("offset") + 1 AS end_offset FROM signal_log
+  WHERE topic = 'ecg-signals' GROUP BY "partition"),
+latest AS (
+  SELECT pipeline, "partition", arg_max(next_offset, saved_at) AS nx FROM log_cursors
+  WHERE topic = 'ecg-signals' GROUP BY pipeline, "partition"),
+pos AS (
+  SELECT p.pipeline, parts."partition", coalesce(l.nx, parts.lo) AS next_offset, parts.end_offset
+  FROM (SELECT DISTINCT pipeline FROM log_cursors) p CROSS JOIN parts
+  LEFT JOIN latest l ON l.pipeline = p.pipeline AND l."partition" = parts."partition")
+SELECT pos.pipeline, 'ecg-signals' AS topic, pos."partition", pos.next_offset, pos.end_offset,
+       count(s."offset") AS unread_rows, min(s."timestamp") AS oldest_unread
+FROM pos LEFT JOIN signal_log s
+  ON s.topic = 'ecg-signals' AND s."partition" = pos."partition" AND s."offset" >= pos.next_offset
+GROUP BY pos.pipeline, pos."partition", pos.next_offset, pos.end_offset
+"""

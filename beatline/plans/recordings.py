@@ -96,3 +96,75 @@ def record_summary(spark: SparkSession, folder: str) -> DataFrame:
 def annotation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Marks per record and symbol with their span and notes."""
     return rec.annotation_summary(ecg_annotations(spark, folder))
+
+
+# DuckDB SQL over the tables (registered as views by name) stating what each
+# job returns; the tests compare the jobs with it.
+
+LEAD_SELECT_SQL = """
+SELECT DISTINCT ON (record_id, sample_idx) record_id, sample_idx, value
+FROM ecg_samples WHERE lead = 0
+"""
+
+SEGMENT_COUNT_SQL = """
+SELECT record_id, label, count(*) AS segments FROM (
+  SELECT DISTINCT a.record_id, a.ann_idx, a.symbol AS label FROM ecg_annotations a
+  WHERE EXISTS (SELECT 1 FROM ecg_samples s WHERE s.record_id = a.record_id AND s.lead = 0
+                AND s.sample_idx BETWEEN a.sample_idx - 100 AND a.sample_idx + 99))
+GROUP BY record_id, label
+"""
+
+SEGMENT_REJECTS_SQL = """
+SELECT DISTINCT a.record_id, a.ann_idx, a.sample_idx, a.symbol,
+  CASE WHEN EXISTS (SELECT 1 FROM ecg_samples s WHERE s.record_id = a.record_id AND s.lead = 0)
+       THEN 'no_samples_in_window' ELSE 'unknown_record' END AS reason
+FROM ecg_annotations a
+WHERE NOT EXISTS (SELECT 1 FROM ecg_samples s WHERE s.record_id = a.record_id AND s.lead = 0
+                  AND s.sample_idx BETWEEN a.sample_idx - 100 AND a.sample_idx + 99)
+"""
+
+ANNOTATION_SUMMARY_SQL = """
+SELECT record_id, symbol, count(*) AS marks, min(sample_idx) AS first_sample,
+       max(sample_idx) AS last_sample, count(aux_note) AS with_note
+FROM (SELECT DISTINCT ON (record_id, ann_idx) * FROM ecg_annotations)
+GROUP BY record_id, symbol
+"""
+
+RECORD_SUMMARY_SQL = """
+WITH pos AS (
+  SELECT record_id, lead, sample_idx, count(*) AS c, any_value(value) AS value
+  FROM ecg_samples GROUP BY record_id, lead, sample_idx)
+SELECT p.record_id, p.lead, r.sig_name[p.lead + 1] AS lead_name, count(*) AS n_positions,
+       sum(c) - count(*) AS repeated_rows, min(sample_idx) AS first_sample, max(sample_idx) AS last_sample,
+       max(sample_idx) - min(sample_idx) + 1 - count(*) AS missing_positions,
+       count(*) FILTER (WHERE value IS NULL) AS n_null, count(*) FILTER (WHERE isnan(value)) AS n_nan,
+       min(value) FILTER (WHERE isfinite(value)) AS min_value,
+       max(value) FILTER (WHERE isfinite(value)) AS max_value, count(*) / 360.0 AS duration_s
+FROM pos p LEFT JOIN recordings r ON r.record_id = p.record_id
+GROUP BY p.record_id, p.lead, r.sig_name
+"""
+
+TEAGER_WINDOW_SQL = """
+WITH s AS (SELECT DISTINCT ON (record_id, sample_idx) record_id, sample_idx, value
+           FROM ecg_samples WHERE lead = 0)
+SELECT s.record_id, s.sample_idx, s.value * s.value - p.value * n.value AS teager
+FROM s LEFT JOIN s p ON p.record_id = s.record_id AND p.sample_idx = s.sample_idx - 1
+       LEFT JOIN s n ON n.record_id = s.record_id AND n.sample_idx = s.sample_idx + 1
+"""
+
+SIGNAL_STATS_GROUPED_SQL = """
+WITH d AS (SELECT DISTINCT ON (record_id, lead, sample_idx) record_id, lead, value FROM ecg_samples),
+v AS (SELECT record_id, lead, CASE WHEN isnan(value) THEN NULL ELSE value END AS x FROM d),
+m AS (SELECT record_id, lead, count(x) AS n, avg(x) AS mean, max(x) AS mx, min(x) AS mn,
+             median(x) AS median, sum(x * x) AS energy, sum(abs(x)) AS s
+      FROM v GROUP BY record_id, lead),
+c AS (SELECT v.record_id, v.lead, avg(pow(x - m.mean, 2)) AS m2, avg(pow(x - m.mean, 3)) AS m3,
+             avg(pow(x - m.mean, 4)) AS m4,
+             sum(CASE WHEN x <> 0 THEN abs(x) / m.s * ln(abs(x) / m.s) ELSE 0 END) AS plogp
+      FROM v JOIN m ON m.record_id = v.record_id AND m.lead = v.lead GROUP BY v.record_id, v.lead)
+SELECT m.record_id, m.lead, n, mean, sqrt(m2) AS std, mx AS max, mn AS min, median, energy,
+       CASE WHEN s > 0 THEN -plogp END AS entropy,
+       CASE WHEN mx <> mn THEN m3 / pow(m2, 1.5) END AS skewness,
+       CASE WHEN mx <> mn THEN m4 / (m2 * m2) - 3 END AS kurtosis
+FROM m JOIN c ON c.record_id = m.record_id AND c.lead = m.lead
+"""

@@ -177,3 +177,15 @@ def feature_rows(parsed_valid: DataFrame, keep: list[str]) -> DataFrame:
 def feature_widen(spark: SparkSession, folder: str) -> DataFrame:
     """Feature-table rows: timestamp, label and the 54 features as columns."""
     return feature_rows(valid_signals(spark, folder), ["timestamp", "label"])
+
+
+# DuckDB SQL over the tables (registered as views by name) stating what a job
+# returns; the tests compare the job with it.
+
+REPLAY_DUPLICATES_SQL = """
+SELECT arg_min("partition", ("timestamp", "partition", "offset")) AS first_partition,
+       arg_min("offset", ("timestamp", "partition", "offset")) AS first_offset,
+       count(*) AS copies, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM signal_log WHERE topic = 'ecg-signals' AND value IS NOT NULL
+GROUP BY value HAVING count(*) >= 2
+"""
