@@ -72,6 +72,9 @@ def lfilter_rows(x: np.ndarray, z0: np.ndarray | None,
     """
     rows, n = x.shape
     order = len(b) - 1
+    if rows == 1 and order == 8:
+        start = [0.0] * order if z0 is None else [float(v) for v in z0[0]]
+        return np.array(_lfilter_one(x[0].tolist(), start, b.tolist(), a.tolist()))[None, :]
     z = np.zeros((rows, order)) if z0 is None else z0.astype(np.float64, copy=True)
     y = np.empty_like(x)
     b_mid, a_mid = b[1:-1], a[1:-1]
@@ -84,6 +87,31 @@ def lfilter_rows(x: np.ndarray, z0: np.ndarray | None,
     return y
 
 
+def _lfilter_one(x: list, z: list, b: list, a: list) -> list:
+    """One long signal through the order-8 recursion with scalar floats.
+
+    The same operations in the same order as ``lfilter_rows``, so the result is
+    bit-identical; for a single row it avoids NumPy's per-call overhead.
+    """
+    b0, b1, b2, b3, b4, b5, b6, b7, b8 = b
+    _, a1, a2, a3, a4, a5, a6, a7, a8 = a
+    z0, z1, z2, z3, z4, z5, z6, z7 = z
+    out = []
+    append = out.append
+    for u in x:
+        y = z0 + b0 * u
+        append(y)
+        z0 = z1 + u * b1 - y * a1
+        z1 = z2 + u * b2 - y * a2
+        z2 = z3 + u * b3 - y * a3
+        z3 = z4 + u * b4 - y * a4
+        z4 = z5 + u * b5 - y * a5
+        z5 = z6 + u * b6 - y * a6
+        z6 = z7 + u * b7 - y * a7
+        z7 = u * b8 - y * a8
+    return out
+
+
 def odd_extend(x: np.ndarray, pad: int = PAD_LEN) -> np.ndarray:
     """Extend each row by ``pad`` samples at both ends, mirrored through the end values."""
     left = 2.0 * x[:, :1] - x[:, pad:0:-1]

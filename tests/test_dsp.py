@@ -88,3 +88,11 @@ def test_teager_of_a_sine():
     amp, w = 2.0, 0.3
     got = dsp.teager_rows((amp * np.sin(w * i))[None, :])[0]
     np.testing.assert_allclose(got, amp ** 2 * np.sin(w) ** 2, atol=1e-12)
+
+
+def test_single_row_path_is_bit_identical():
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(3, 500))
+    together = dsp.filtfilt_rows(x)
+    one_by_one = np.vstack([dsp.filtfilt_rows(x[i:i + 1]) for i in range(3)])
+    assert np.array_equal(together, one_by_one)
