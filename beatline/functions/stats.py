@@ -92,8 +92,12 @@ def grouped_stats(df: DataFrame, keys: list[str], value: str = "value") -> DataF
         F.skewness("v").alias("_skew"),
         F.kurtosis("v").alias("_kurt"),
     )
-    median = exact_median(masked.where(F.col("v").isNotNull()), keys, "v")
-    out = sums.join(median, keys, "left")
+    median = exact_median(masked.where(F.col("v").isNotNull()), keys, "v").select(
+        *[F.col(k).alias(f"_m_{k}") for k in keys], "median")
+    # A null-safe join infers no key filters, so both branches keep the same
+    # plan below the first shuffle and Spark reuses that exchange.
+    on = [sums[k].eqNullSafe(median[f"_m_{k}"]) for k in keys]
+    out = sums.join(median, on, "left")
     flat = F.col("max") == F.col("min")
     total = F.col("_abs")
     return out.select(
