@@ -152,3 +152,22 @@ def publish_to_log(messages: DataFrame, log_path: str, topic: str, current: Data
     ).checkpoint(eager=True)
     rows.write.mode("append").parquet(log_path)
     return rows
+
+
+def write_log_kafka(messages: DataFrame, servers: str, topic: str, options: dict | None = None) -> None:
+    """Publish unkeyed messages (a ``value`` column) to a Kafka topic with Spark's Kafka sink."""
+    writer = (messages.select("value").write.format("kafka")
+              .option("kafka.bootstrap.servers", servers).option("topic", topic))
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    writer.save()
+
+
+def append_features_iceberg(rows: DataFrame, table: str, pipeline: str, batch_id) -> None:
+    """Append feature rows to an Iceberg table in one snapshot tagged with the batch.
+
+    The batch tag lands in the snapshot summary in the same commit as the rows,
+    so a replay can check the table's snapshots instead of a separate ledger.
+    """
+    (rows.select("timestamp", "label", *FEATURE_COLUMNS).writeTo(table)
+     .option("snapshot-property.beatline.batch", f"{pipeline}:{batch_id}").append())
