@@ -16,8 +16,12 @@ from beatline.llm.store import stored, text_or_empty
 from beatline.operators.joins import sized_broadcast
 from beatline.session import new_run_dir
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk, without space set aside for each partition's logs.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def located(docs: DataFrame) -> DataFrame:
@@ -52,14 +56,16 @@ def stream_digests(arrivals: DataFrame, state_dir: str) -> DataFrame:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state_dir}/changes/batch={batch_id}")
 
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, STATE_STORE)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
     try:
+        for name, value in STATE_STORE.items():
+            spark.conf.set(name, value)
         query = (seen.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/state")
                  .trigger(availableNow=True).foreachBatch(write).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     try:
         changes = spark.read.schema(schema).parquet(f"{state_dir}/changes/batch=*")
     except AnalysisException:  # nothing has arrived yet
