@@ -3,8 +3,9 @@
 Each run of spaces and the word after it forms a small lattice of vocabulary
 pieces, as no piece spans a later space. A forward Viterbi pass scores every
 prefix; these scores are exact estimates for an A* search from the end, which
-therefore meets segmentations best first. The N best of a text are merged from
-the N best of its words.
+therefore meets segmentations best first. The N best of a text differ from its
+best one only in words whose second choice costs least, so only those words
+are searched.
 """
 
 from __future__ import annotations
@@ -48,35 +49,67 @@ class Lattice:
         ranked = min(raw.values()) < -1000
         self.score = {i: -round(SCALE * (math.log(2 + i) if ranked else -s))
                       for i, s in raw.items()}
-        self.ids = {self.text[i]: i for i in plain}
-        self.starts = {piece[:n] for piece in self.ids for n in range(1, len(piece) + 1)}
+        pieces = {self.text[i]: (self.score[i], (i,)) for i in plain}
+        #: Every beginning of a piece, with (score, ids) if it is a piece itself.
+        self.table = dict.fromkeys((piece[:n] for piece in pieces for n in range(1, len(piece)))) | pieces
         self.of_byte = {b: i for i, b in self.byte.items()}
         self.byte_score = min(self.score.values()) - SCALE
-        self.remember, self.known = remember, {}
+        self.lowest = -(2**62)
+        self.remember, self.known, self.searched = remember, {}, {}
 
-    def arcs(self, word: str) -> list[list[tuple[int, int, tuple[int, ...]]]]:
-        """Per end position, the pieces that end there: (start, score, ids)."""
-        size, ends = len(word), [[] for _ in range(len(word) + 1)]
+    def arcs(self, word: str) -> list[tuple[int, int, int, tuple[int, ...]]]:
+        """The pieces in a word as (start, end, score, ids), by start.
+
+        A character that is no piece by itself is spelt in bytes.
+        """
+        table, size, out = self.table, len(word), []
         for a in range(size):
-            b = a + 1
-            single = False
-            while b <= size and (part := word[a:b]) in self.starts:
-                piece = self.ids.get(part)
-                if piece is not None:
-                    ends[b].append((a, self.score[piece], (piece,)))
-                    single |= b == a + 1
-                b += 1
-            if not single:
-                spelt = tuple(self.of_byte[x] for x in word[a].encode("utf-8", "replace"))
-                ends[a + 1].append((a, self.byte_score * len(spelt), spelt))
-        return ends
+            if not table.get(word[a]):
+                spelt = tuple([self.of_byte[x] for x in word[a].encode("utf-8", "replace")])
+                out.append((a, a + 1, self.byte_score * len(spelt), spelt))
+            for b in range(a + 1, size + 1):
+                piece = table.get(word[a:b], 0)
+                if piece:
+                    out.append((a, b, *piece))
+                elif piece == 0:
+                    break
+        return out
+
+    def forward(self, arcs: list, size: int) -> tuple[list[int], list]:
+        """The best score of every prefix, and the piece that ends it."""
+        scores, last = [0] + [self.lowest] * size, [None] * (size + 1)
+        for arc in arcs:
+            a, b, s, _ = arc
+            s += scores[a]
+            if s > scores[b]:
+                scores[b], last[b] = s, arc
+        return scores, last
+
+    def first(self, word: str) -> tuple[int, tuple[int, ...], int | None]:
+        """The best segmentation (score, ids) of a word, and what its second choice costs, if there is one."""
+        arcs, size = self.arcs(word), len(word)
+        forward, last = self.forward(arcs, size)
+        at, path = size, []
+        while at:
+            path.append(last[at])
+            at = path[-1][0]
+        after, second, used = [self.lowest] * size + [0], self.lowest, {(p[0], p[1]) for p in path}
+        for a, b, s, _ in reversed(arcs):
+            s += after[b]
+            if s > after[a]:
+                after[a] = s
+            s += forward[a]
+            if s > second and (a, b) not in used:
+                second = s
+        ids = tuple([i for p in reversed(path) for i in p[3]])
+        return forward[-1], ids, forward[-1] - second if second > self.lowest // 2 else None
 
     def best(self, word: str, n: int) -> list[tuple[int, tuple[int, ...]]]:
         """The ``n`` best segmentations (score, ids) of a word, best first."""
-        ends = self.arcs(word)
-        forward = [0] * len(ends)
-        for b in range(1, len(ends)):
-            forward[b] = max([forward[a] + s for a, s, _ in ends[b]])
+        arcs, ends = self.arcs(word), [[] for _ in range(len(word) + 1)]
+        for a, b, s, ids in arcs:
+            ends[b].append((a, s, ids))
+        forward, _ = self.forward(arcs, len(word))
         found, todo = [], [(-forward[-1], len(word), 0, None)]
         while todo and len(found) < n:
             cost, at, behind, path = heapq.heappop(todo)
@@ -96,23 +129,24 @@ class Lattice:
         known, words = self.known, _WORDS.findall(" " + text)
         if len(known) > self.remember:
             known.clear()
+            self.searched.clear()
         for word in set(words):
             if word not in known:
-                known[word] = self.best(word, n)
-        options = [known[w] for w in words]
-        score = sum([o[0][0] for o in options])
-        # Only words whose second choice costs least can differ in the n best texts.
-        loose = heapq.nsmallest(n - 1, ((o[0][0] - o[1][0], i) for i, o in enumerate(options) if len(o) > 1))
+                known[word] = self.first(word)
+        firsts = [known[w] for w in words]
+        loose = heapq.nsmallest(n - 1, [(f[2], i) for i, f in enumerate(firsts) if f[2] is not None])
         ways: list[tuple[int, tuple]] = [(0, ())]
         for _, i in loose:
-            first = options[i][0][0]
-            ways = heapq.nsmallest(n, ((loss + first - s, picks + ((i, k),) if k else picks)
-                                       for loss, picks in ways for k, (s, _) in enumerate(options[i])))
-        out = []
+            if (words[i], n) not in self.searched:
+                self.searched[words[i], n] = self.best(words[i], n)
+            options = self.searched[words[i], n]
+            ways = heapq.nsmallest(n, ((loss + options[0][0] - s, (*picks, (i, ids)))
+                                       for loss, picks in ways for s, ids in options))
+        score, out = sum([f[0] for f in firsts]), []
         for loss, picks in ways:
-            ids = [o[0][1] for o in options]
-            for i, k in picks:
-                ids[i] = options[i][k][1]
+            ids = [f[1] for f in firsts]
+            for i, other in picks:
+                ids[i] = other
             out.append((score - loss, list(chain.from_iterable(ids))))
         return out
 
