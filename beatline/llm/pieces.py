@@ -10,6 +10,7 @@ are searched.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import math
 import os
@@ -38,7 +39,7 @@ def default_vocabulary() -> str:
 class Lattice:
     """Segmentation over one vocabulary."""
 
-    def __init__(self, path: str, remember: int = 500_000) -> None:
+    def __init__(self, path: str, remember: int = 800_000) -> None:
         """Read a model file; a vocabulary of merge ranks gets scores by Zipf's law, -log(rank)."""
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
@@ -49,9 +50,14 @@ class Lattice:
         ranked = min(raw.values()) < -1000
         self.score = {i: -round(SCALE * (math.log(2 + i) if ranked else -s))
                       for i, s in raw.items()}
-        pieces = {self.text[i]: (self.score[i], (i,)) for i in plain}
-        #: Every beginning of a piece, with (score, ids) if it is a piece itself.
-        self.table = dict.fromkeys((piece[:n] for piece in pieces for n in range(1, len(piece)))) | pieces
+        #: A trie: per character the next level, and (score, ids) if a piece ends there.
+        self.trie: dict[str, list] = {}
+        for i in plain:
+            level, node = self.trie, None
+            for c in self.text[i]:
+                node = level.setdefault(c, [{}, None])
+                level = node[0]
+            node[1] = self.score[i], (i,)
         self.of_byte = {b: i for i, b in self.byte.items()}
         self.byte_score = min(self.score.values()) - SCALE
         self.lowest = -(2**62)
@@ -62,16 +68,20 @@ class Lattice:
 
         A character that is no piece by itself is spelt in bytes.
         """
-        table, size, out = self.table, len(word), []
-        for a in range(size):
-            if not table.get(word[a]):
-                spelt = tuple([self.of_byte[x] for x in word[a].encode("utf-8", "replace")])
+        trie, out = self.trie, []
+        for a, c in enumerate(word):
+            node = trie.get(c)
+            if node is None or node[1] is None:
+                spelt = tuple([self.of_byte[x] for x in c.encode("utf-8", "replace")])
                 out.append((a, a + 1, self.byte_score * len(spelt), spelt))
-            for b in range(a + 1, size + 1):
-                piece = table.get(word[a:b], 0)
+            b = a
+            for c in word[a + 1:] + "\0" if node else ():
+                b += 1
+                level, piece = node
                 if piece:
                     out.append((a, b, *piece))
-                elif piece == 0:
+                node = level.get(c)
+                if node is None:
                     break
         return out
 
@@ -164,6 +174,12 @@ class Lattice:
         return "".join([*parts, spelt.decode("utf-8", "replace")])[1:]
 
 
+@functools.cache
+def lattice_of(path: str) -> Lattice:
+    """One lattice per Python worker, so that words known from one task serve the next."""
+    return Lattice(path)
+
+
 def encode(docs: DataFrame, vocabulary: str | None = None, n: int = 3) -> DataFrame:
     """(doc_id, ids, scores, others) per row of ``docs`` (doc_id, text).
 
@@ -176,7 +192,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, n: int = 3) -> DataFr
     vocabulary = vocabulary or default_vocabulary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(vocabulary)
+        lattice = lattice_of(vocabulary)
         for batch in batches:
             for a in range(0, len(batch), 1_000):
                 part = batch.slice(a, 1_000)
@@ -197,7 +213,7 @@ def decode(pieces: DataFrame, vocabulary: str | None = None) -> DataFrame:
     vocabulary = vocabulary or default_vocabulary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(vocabulary)
+        lattice = lattice_of(vocabulary)
         for batch in batches:
             texts = [None if ids is None else lattice.decode(ids) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())],
