@@ -11,6 +11,7 @@ are searched.
 from __future__ import annotations
 
 import functools
+import gc
 import heapq
 import math
 import os
@@ -193,16 +194,22 @@ def encode(docs: DataFrame, vocabulary: str | None = None, n: int = 3) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = lattice_of(vocabulary)
-        for batch in batches:
-            for a in range(0, len(batch), 1_000):
-                part = batch.slice(a, 1_000)
-                ways = [lattice.segment(t.as_py(), n) for t in part.column("text")]
-                yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id").cast(pa.int64()),
-                    pa.array([np.array(w[0][1], np.int32) for w in ways], pa.list_(pa.int32())),
-                    pa.array([[s / SCALE for s, _ in w] for w in ways], pa.list_(pa.float64())),
-                    pa.array([[np.array(ids, np.int32) for _, ids in w[1:]] for w in ways],
-                             pa.list_(pa.list_(pa.int32())))], names=["doc_id", "ids", "scores", "others"])
+        gc.disable()  # millions of remembered words hold no cycles, but would be searched for them
+        try:
+            for batch in batches:
+                for a in range(0, len(batch), 1_000):
+                    yield coded(lattice, batch.slice(a, 1_000))
+        finally:
+            gc.enable()
+
+    def coded(lattice: Lattice, part: pa.RecordBatch) -> pa.RecordBatch:
+        ways = [lattice.segment(t.as_py(), n) for t in part.column("text")]
+        return pa.RecordBatch.from_arrays([
+            part.column("doc_id").cast(pa.int64()),
+            pa.array([np.array(w[0][1], np.int32) for w in ways], pa.list_(pa.int32())),
+            pa.array([[s / SCALE for s, _ in w] for w in ways], pa.list_(pa.float64())),
+            pa.array([[np.array(ids, np.int32) for _, ids in w[1:]] for w in ways],
+                     pa.list_(pa.list_(pa.int32())))], names=["doc_id", "ids", "scores", "others"])
 
     return docs.select("doc_id", text_or_empty()).mapInArrow(
         run, "doc_id long, ids array<int>, scores array<double>, others array<array<int>>")
