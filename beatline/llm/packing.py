@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatline.llm.store import text_or_empty
+from beatline.llm.store import hand_over_few, text_or_empty
 
 #: How the vocabulary's byte-level pre-tokenizer splits a text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -138,7 +138,7 @@ def pack(docs: DataFrame, vocabulary: str | None = None, length: int = 1024, end
                 pa.array([base + w for w in at], pa.int64()), pa.array(offset, pa.int64())],
                 names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    return docs.select("doc_id", text_or_empty()).mapInArrow(run, PIECES)
+    return hand_over_few(docs).select("doc_id", text_or_empty()).mapInArrow(run, PIECES)
 
 
 def sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -> DataFrame:

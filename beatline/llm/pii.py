@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatline.llm.store import stored
+from beatline.llm.store import hand_over_few, stored
 from beatline.operators.joins import sized_broadcast
 
 #: Common given names by script and gender.
@@ -198,7 +198,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     the same key and texts they come out the same. An ``n_replaced`` column
     that is there already is replaced. An empty table gives no rows.
     """
-    named = stored(_entities(docs.select("text")), "named-entities")
+    named = stored(_entities(hand_over_few(docs).select("text")), "named-entities")
     again = sized_broadcast(further_attempts(named, key), 100_000)
     overrides = (named.distinct().join(again, ["kind", "entity"])
                  .groupBy(F.col("text_hash").alias("_text_hash"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatline.llm.components import connected_components
-from beatline.llm.store import stored, text_or_empty
+from beatline.llm.store import hand_over_few, stored, text_or_empty
 
 BITS = 64
 
@@ -178,7 +178,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
     form one group. A row without doc_id gets the component of its
     fingerprint. Other columns are not read. An empty table gives no rows.
     """
-    prints = stored(docs.select("doc_id", fingerprint_column(text_or_empty(), shingle).alias("bits")), "simhash")
+    prints = stored(hand_over_few(docs).select("doc_id", fingerprint_column(text_or_empty(), shingle).alias("bits")), "simhash")
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("id"))
     groups = connected_components(near_links(distinct.where("id is not null").select("id", "bits"), radius))
     component = (distinct.join(groups, F.col("id") == F.col("node"), "left")

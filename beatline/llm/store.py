@@ -19,6 +19,15 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hand_over_few(df: DataFrame, rows: int = 1_000) -> DataFrame:
+    """``df``, with its session set to pass Python workers at most ``rows`` rows at a time.
+
+    Texts can be long, and a worker holds each batch several times over.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    return df
+
+
 def text_or_empty(name: str = "text") -> Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(name), F.lit("")).alias("text")

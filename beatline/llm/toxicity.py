@@ -18,11 +18,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatline.llm.store import text_or_empty
+from beatline.llm.store import hand_over_few, text_or_empty
 
 SLOTS = 2**20  # hashed word features; slot 0 stands for "no such feature"
 PREFIXES = range(3, 9)
-SLICE = 4_000_000  # bytes of text handled at once; one longer text is handled alone
+SLICE = 4_000_000  # bytes of text per learning step; one longer text is handled alone
 
 #: ASCII letters and digits and all bytes of other characters belong to words.
 _IN_WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
@@ -127,11 +127,11 @@ def _doc_features(words: Words, toxic: np.ndarray, docs: int) -> np.ndarray:
     return np.c_[np.ones(docs), np.log(total + 0.05), np.log(share + 0.0005)]
 
 
-def _slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of documents of about SLICE bytes."""
+def _slices(texts: list[bytes], most: int = SLICE) -> Iterator[tuple[int, int]]:
+    """Ranges of documents of about ``most`` bytes."""
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > SLICE:
+        if size and size + len(text) > most:
             yield start, i
             start, size = i, 0
         size += len(text) + 1
@@ -223,7 +223,7 @@ def judge(texts: list[str], model: Model) -> tuple[np.ndarray, list[list[tuple[i
     """Each text's score from 0 to 1, and the character ranges of its toxic runs of words."""
     data = [t.encode("utf-8", "replace") for t in texts]
     scores, spans = np.zeros(len(texts)), [[] for _ in texts]
-    for a, b in _slices(data):
+    for a, b in _slices(data, SLICE // 4):
         words, begins = read_words(data[a:b])
         chance, _ = marginals(words, model)
         x = _doc_features(words, chance, b - a)
@@ -260,7 +260,7 @@ def learn(docs: DataFrame, labels: DataFrame, most_toxic: int = 1_500, most_clea
                     [stands_for[int(t)] for t in sample["toxic"]])
         yield pd.DataFrame({"model": [pickle.dumps(model)]})
 
-    sample = docs.select("doc_id", text_or_empty()).join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    sample = hand_over_few(docs).select("doc_id", text_or_empty()).join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     rows = sample.repartition(1).sortWithinPartitions("text").mapInPandas(run, "model binary").collect()
     return pickle.loads(rows[0]["model"]) if rows else fit([], [])
 
