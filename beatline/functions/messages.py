@@ -9,45 +9,47 @@ from pyspark.sql import types as T
 from beatline.functions.dsp import MIN_SIGNAL_LEN
 from beatline.schemas import MESSAGE_SCHEMA
 
-# Every message field read as text: any JSON value is accepted, so only input
-# that is not one JSON object fails to parse.
-_TEXT_SCHEMA = T.StructType([
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("label", T.StringType()),
-    T.StructField("ecg_signal", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
-])
-
-# Reasons a message cannot yield features, in the order they are checked.
-REJECT_REASONS = ["null_payload", "unparseable", "no_signal", "short_signal", "bad_value"]
-
 
 def decode_payload(value: Column) -> Column:
     """Payload bytes as UTF-8 text, unchanged (a leading byte-order mark stays)."""
     return value.cast("string")
 
 
+def _as_written(text: Column, field: str) -> Column:
+    """How a field's value begins in the JSON text: a quote, a whole number, or another character."""
+    return F.regexp_extract(text, rf'(?<!\\)"{field}"\s*:\s*("|-?[0-9][-+.0-9eE]*|.)', 1)
+
+
 def parse_message(text: Column) -> Column:
     """Permissive parse with the fixed schema: a struct of timestamp, label, ecg_signal.
 
-    A field that is missing or of another type is null; input that is not one
-    JSON object gives null in every field.
+    A field that is missing or of another type is null; a numeric label becomes
+    its text as written. Input that is not exactly one JSON object gives null.
     """
-    return F.from_json(text, MESSAGE_SCHEMA)
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(MESSAGE_SCHEMA),
+                        {"allowSingleQuotes": "false"})
 
+    def checked(objects: Column) -> Column:
+        message = F.get(objects, F.lit(0))
+        # The parser turns any value into text, so only texts that may stem from another type are looked up.
+        stamp, label = message["timestamp"], message["label"]
+        stamp = F.when(stamp.rlike(r"^\d{4}-\d\d-\d\dT") | (_as_written(text, "timestamp") == '"'), stamp)
+        written = _as_written(text, "label")
+        label = (F.when(~label.rlike(r"^(true|false)$|^[\[{]|^-?[0-9]") | (written == '"'), label)
+                 .when(written.rlike("^-?[0-9]"), written))
+        return F.when((F.size(objects) == 1) & message.isNotNull(),
+                      F.struct(stamp.alias("timestamp"), label.alias("label"),
+                               message["ecg_signal"].alias("ecg_signal")))
 
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object (false for null text)."""
-    probe = F.from_json(text, _TEXT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    return F.coalesce(text.isNotNull() & probe.isNotNull() & probe["_corrupt"].isNull(), F.lit(False))
+    # As the argument of a function over arrays, the parsed payload is computed once and used many times.
+    return F.get(F.transform(F.array(found), checked), F.lit(0))
 
 
 def parse_messages(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Log rows to (coordinates..., timestamp, label, ecg_signal)."""
     keep = keep if keep is not None else ["topic", "partition", "offset"]
-    msg = parse_message(decode_payload(F.col("value")))
-    return log.select(*keep, msg["timestamp"].alias("timestamp"), msg["label"].alias("label"),
-                      msg["ecg_signal"].alias("ecg_signal"))
+    parsed = log.select(*keep, parse_message(decode_payload(F.col("value"))).alias("_msg"))
+    return parsed.select(*keep, "_msg.timestamp", "_msg.label", "_msg.ecg_signal")
 
 
 def finite(x: Column) -> Column:
@@ -63,12 +65,12 @@ def is_valid_signal(signal: Column, min_len: int = MIN_SIGNAL_LEN) -> Column:
     )
 
 
-def reject_reason(value: Column, signal: Column, min_len: int = MIN_SIGNAL_LEN) -> Column:
-    """First reason a message cannot yield features, or null when it can."""
-    text = decode_payload(value)
+def reject_reason(value: Column, message: Column, min_len: int = MIN_SIGNAL_LEN) -> Column:
+    """First reason a message, parsed by ``parse_message``, cannot yield features, or null when it can."""
+    signal = message["ecg_signal"]
     return (
         F.when(value.isNull(), F.lit("null_payload"))
-        .when(~is_json_object(text), F.lit("unparseable"))
+        .when(message.isNull(), F.lit("unparseable"))
         .when(signal.isNull(), F.lit("no_signal"))
         .when(F.size(signal) < min_len, F.lit("short_signal"))
         .when(~F.forall(signal, finite), F.lit("bad_value"))
@@ -79,7 +81,7 @@ def with_reject_reason(log: DataFrame, min_len: int = MIN_SIGNAL_LEN) -> DataFra
     """Parsed log rows with a ``reason`` column (null for rows that yield features)."""
     msg = parse_message(decode_payload(F.col("value")))
     return (log.withColumn("_msg", msg)
-            .withColumn("reason", reject_reason(F.col("value"), F.col("_msg.ecg_signal"), min_len))
+            .withColumn("reason", reject_reason(F.col("value"), F.col("_msg"), min_len))
             .drop("_msg"))
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from beatline.functions import arrays, messages
@@ -86,3 +87,30 @@ def test_array_stats_known_answer(spark):
     assert abs(r.kurtosis + 0.7696) < 1e-4
     assert rows[1].skewness is None and rows[1].kurtosis is None and rows[1].entropy is not None
     assert rows[2].entropy is None
+
+
+@pytest.mark.parametrize("payload, expected", [
+    ('{"timestamp": "2026-03-02T00:00:00", "label": "N", "ecg_signal": [1.0]}', ("2026-03-02T00:00:00", "N", [1.0])),
+    ('{"label": "N"} x', None),
+    ('{"label": "N"}{"label": "V"}', None),
+    ('{"label": "N"}, {"label": "V"}', None),
+    ("{'label': 'N'}", None),
+    ("", None),
+    ("1", None),
+    ('{"timestamp": 5, "label": {"a": 1}}', (None, None, None)),
+    ('{"timestamp": [1], "label": true}', (None, None, None)),
+    ('{"label": 1.50}', (None, "1.50", None)),
+    ('{"label": "1.50", "timestamp": "soon"}', ("soon", "1.50", None)),
+    ('{"label": "N", "ecg_signal": [NaN, null]}', (None, "N", "odd")),
+])
+def test_only_one_json_object_with_fields_of_the_right_type_is_parsed(spark, payload, expected):
+    """Payloads are made up to be malformed in one way each."""
+    df = spark.createDataFrame([(payload.encode(),)], "value binary")
+    row = df.select(messages.parse_message(messages.decode_payload(F.col("value"))).alias("m")).first()["m"]
+    if expected is None:
+        assert row is None
+        assert messages.with_reject_reason(df).first()["reason"] == "unparseable"
+    elif expected[2] == "odd":
+        assert row["label"] == "N" and len(row["ecg_signal"]) == 2 and row["ecg_signal"][1] is None
+    else:
+        assert tuple(row) == expected
