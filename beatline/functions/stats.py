@@ -111,14 +111,20 @@ def grouped_stats(df: DataFrame, keys: list[str], value: str = "value") -> DataF
 def exact_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Exact median of ``value`` per group: (keys..., median).
 
-    Values are first counted per (group, value), which pre-aggregates before the
-    shuffle; ranks then come from a running total over the distinct values.
+    A mergeable quantile sketch, whose rank error is at most 1/10,000 of the
+    group, first brackets the median. Smaller values are only counted, so that
+    the running total that gives exact ranks covers about 1/2,000 of a group.
     """
+    brackets = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                     F.percentile_approx(value, [0.4998, 0.5002], 10_000).alias("_q"))
+    brackets = brackets.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "_n", "_q")
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = (counts
-              .withColumn("_upto", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
+    near = counts.join(brackets, [counts[k].eqNullSafe(brackets[f"_b_{k}"]) for k in keys])
+    near = (near.where(F.col(value) <= F.col("_q")[1])
+            .groupBy(*keys, "_n", F.when(F.col(value) >= F.col("_q")[0], F.col(value)).alias(value))
+            .agg(F.sum("_c").alias("_c")))
+    w = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(value))
+    ranked = near.withColumn("_upto", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     lo_rank = F.floor((F.col("_n") - 1) / 2)
     hi_rank = F.floor(F.col("_n") / 2)
     before = F.col("_upto") - F.col("_c")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int = 100_000, counted: DataFrame | None = None) -> DataFrame:
     """``df`` marked for broadcast only when it has at most ``max_rows`` rows.
 
     The count is taken on the (small, usually aggregated) side before the
-    join. Beyond the limit the side is returned unmarked and Spark plans a
+    join, or on ``counted``, a cheaper table with no fewer rows. Beyond the limit the side is returned unmarked and Spark plans a
     shuffle join instead.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (df if counted is None else counted).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -9,12 +9,44 @@ and is broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.operators.joins import sized_broadcast
 
-MIN_OFFSET = -(2 ** 63)
+
+def any_of(conditions: list[Column]) -> Column:
+    """The conditions joined by OR as a balanced tree, so that thousands of partitions give a shallow expression."""
+    if not conditions:
+        return F.lit(False)
+    while len(conditions) > 1:
+        pairs = zip(conditions[::2], conditions[1::2])
+        rest = conditions[-1:] if len(conditions) % 2 else []
+        conditions = [a | b for a, b in pairs] + rest
+    return conditions[0]
+
+
+def in_ranges(ranges: dict[int, tuple[int, int]]) -> Column:
+    """Whether a log row lies in its partition's range (start inclusive, end exclusive).
+
+    The bounds are literals, which a Parquet scan uses to skip row groups.
+    """
+    return any_of([(F.col("partition") == p) & (F.col("offset") >= start) & (F.col("offset") < end)
+                   for p, (start, end) in sorted(ranges.items())])
+
+
+def past_positions(positions: dict[int, int]) -> Column:
+    """Whether a log row lies at or after its partition's position; partitions without one count whole."""
+    if not positions:
+        return F.lit(True)
+    behind = [(F.col("partition") == p) & (F.col("offset") >= o) for p, o in sorted(positions.items())]
+    return any_of(behind + [~F.col("partition").isin(sorted(positions))])
+
+
+def positions_of(cursors: DataFrame, pipeline: str, topic: str) -> dict[int, int]:
+    """A pipeline's position per partition of the topic: at most one entry per partition."""
+    own = cursors.where((F.col("pipeline") == pipeline) & (F.col("topic") == topic))
+    return {r.partition: r.next_offset for r in latest_cursors(own).collect()}
 
 
 def latest_cursors(cursors: DataFrame) -> DataFrame:
@@ -70,14 +102,12 @@ def unread(log: DataFrame, cursors: DataFrame, pipeline: str, topic: str,
     ``ends`` (topic, partition, end_offset) fixes where each partition stops, so
     rows appended after the ends were taken are not returned.
     """
-    own = cursors.where((F.col("pipeline") == pipeline) & (F.col("topic") == topic))
-    pos = sized_broadcast(latest_cursors(own).select("partition", F.col("next_offset").alias("_cursor")))
-    rows = log.where(F.col("topic") == topic).join(pos, "partition", "left")
-    rows = rows.where(F.col("offset") >= F.coalesce(F.col("_cursor"), F.lit(MIN_OFFSET)))
+    rows = log.where((F.col("topic") == topic) & past_positions(positions_of(cursors, pipeline, topic)))
     if ends is not None:
-        rows = rows.join(sized_broadcast(ends.select("topic", "partition", "end_offset")),
-                         ["topic", "partition"], "inner").where(F.col("offset") < F.col("end_offset"))
-    return rows.select(*[c for c in log.columns])
+        stops = ends.where(F.col("topic") == topic).select("partition", "end_offset").collect()
+        rows = rows.where(any_of([(F.col("partition") == r.partition) & (F.col("offset") < r.end_offset)
+                                  for r in stops]))
+    return rows
 
 
 def advance(cursors: DataFrame, batch: DataFrame, pipeline: str, topic: str) -> DataFrame:

@@ -12,7 +12,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from beatline.functions import dsp
 from beatline.functions.stats import grouped_stats
@@ -118,19 +117,44 @@ def annotation_summary(annotations: DataFrame) -> DataFrame:
     )
 
 
-# Position chunk filtered per task, and the warm-up kept on either side. The
-# filter forgets its state at the rate of its largest pole (0.99672 per
-# sample), so after WARMUP samples a start from rest differs from the exact
-# state by less than 1e-23 of the signal's scale.
-RUN_CHUNK = 1 << 17
+# Samples of a run filtered by one task, and the warm-up kept on either side of
+# a piece of a longer run. The filter forgets its state at the rate of its
+# largest pole (0.99672 per sample), so after RUN_WARMUP samples a start from
+# rest differs from the exact state by less than 1e-23 of the signal's scale.
+RUN_CHUNK = 1 << 20
 RUN_WARMUP = 1 << 14
 
-_BANDPASS_OUT = T.StructType([
-    T.StructField("record_id", T.StringType()),
-    T.StructField("lead", T.IntegerType()),
-    T.StructField("sample_idx", T.LongType()),
-    T.StructField("filtered", T.DoubleType()),
-])
+
+def with_run_start(samples: DataFrame, bucket: int = 1 << 16) -> DataFrame:
+    """Distinct samples with ``run_start``, the first position of their run of consecutive finite values.
+
+    A sample without a finite value is a run of its own. Runs are found inside
+    position buckets; the few runs that go on from one bucket to the next take
+    their start from a table with one row per bucket, so no task sorts a record.
+    """
+    v = F.col("value")
+    rows = (distinct_positions(samples)
+            .select("record_id", F.col("lead").cast("int").alias("lead"), "sample_idx", "value",
+                    F.coalesce(F.abs(v) < float("inf"), F.lit(False)).alias("_ok"),
+                    F.floor(F.col("sample_idx") / bucket).alias("_b")))
+    inside = Window.partitionBy(*KEYS, "_b").orderBy("sample_idx")
+    before = F.lag(F.struct("sample_idx", "_ok")).over(inside)
+    joined = (F.col("sample_idx") == before["sample_idx"] + 1) & before["_ok"] & F.col("_ok")
+    rows = (rows.withColumn("_new", F.when(before.isNotNull() & ~joined, F.col("sample_idx")))
+            .withColumn("_start", F.max("_new").over(inside)))
+    edges = rows.groupBy(*KEYS, "_b").agg(
+        F.min(F.struct("sample_idx", "_ok")).alias("_first"), F.max(F.struct("sample_idx", "_ok")).alias("_last"),
+        F.max("_new").alias("_new"))
+    across = Window.partitionBy(*KEYS).orderBy("_b")
+    prior = F.lag("_last").over(across)
+    goes_on = F.coalesce((F.col("_first.sample_idx") == prior["sample_idx"] + 1) & prior["_ok"]
+                         & F.col("_first._ok"), F.lit(False))
+    edges = edges.withColumn("_head", F.when(~goes_on, F.col("_first.sample_idx")))
+    known = F.last(F.coalesce("_new", "_head"), ignorenulls=True).over(
+        across.rowsBetween(Window.unboundedPreceding, -1))
+    heads = edges.select(*KEYS, "_b", F.coalesce("_head", known).alias("_head"))
+    return rows.join(heads, [*KEYS, "_b"]).select(
+        *KEYS, "sample_idx", "value", F.coalesce("_start", "_head").alias("run_start"))
 
 
 def _filter_run(x: np.ndarray, left_known: bool, right_known: bool) -> np.ndarray:
@@ -149,37 +173,23 @@ def _filter_run(x: np.ndarray, left_known: bool, right_known: bool) -> np.ndarra
     return bwd[0, left.shape[1]:left.shape[1] + x.shape[0]]
 
 
-def _bandpass_chunk(chunk: int, warmup: int):
-    def run(key, pdf):
-        record_id, lead, ctx = key
-        ctx = int(ctx)
-        home_lo, home_hi = ctx * chunk, (ctx + 1) * chunk - 1
-        ctx_lo, ctx_hi = home_lo - warmup - 1, home_hi + warmup + 1
-        pdf = pdf.drop_duplicates("sample_idx").sort_values("sample_idx")
-        pos = pdf["sample_idx"].to_numpy(dtype=np.int64)
-        val = pdf["value"].to_numpy(dtype=np.float64, na_value=np.nan)
-        home = (pos >= home_lo) & (pos <= home_hi)
-        out = np.full(pos.shape[0], np.nan)
-        usable = np.isfinite(val)
-        breaks = np.ones(pos.shape[0], dtype=bool)
-        breaks[1:] = (np.diff(pos) != 1) | ~usable[1:] | ~usable[:-1]
-        starts = np.flatnonzero(breaks)
-        ends = np.append(starts[1:], pos.shape[0]) - 1
-        for i0, i1 in zip(starts, ends):
-            if not usable[i0] or not home[i0:i1 + 1].any():
-                continue
-            left_known = pos[i0] > ctx_lo
-            right_known = pos[i1] < ctx_hi
-            length = i1 - i0 + 1
-            if left_known and right_known and length < dsp.MIN_SIGNAL_LEN:
-                continue
-            out[i0:i1 + 1] = _filter_run(val[i0:i1 + 1], left_known, right_known)
-        filtered = pd.Series(out[home]).astype(object)
-        filtered[pd.isna(filtered)] = None
-        return pd.DataFrame({
-            "record_id": record_id, "lead": lead,
-            "sample_idx": pos[home], "filtered": filtered.to_numpy(),
-        })
+def _bandpass_pieces(chunk: int, warmup: int):
+    """Filter the pieces (each the same part of its run) that one group holds."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["run_start", "sample_idx"])
+        piece = int(pdf["_piece"].iloc[0])
+        into = (pdf["sample_idx"] - pdf["run_start"]).to_numpy()
+        values = pdf["value"].to_numpy(dtype=np.float64, na_value=np.nan)
+        out = np.full(len(pdf), np.nan)
+        starts = np.flatnonzero(np.diff(pdf["run_start"].to_numpy(), prepend=np.iinfo(np.int64).min))
+        for lo, hi in zip(starts, [*starts[1:], len(pdf)]):
+            if into[hi - 1] < piece * chunk:
+                continue  # The run ends before this piece of it.
+            run_ends = into[hi - 1] < (piece + 1) * chunk + warmup
+            if piece > 0 or not run_ends or hi - lo >= dsp.MIN_SIGNAL_LEN:
+                out[lo:hi] = _filter_run(values[lo:hi], piece == 0, run_ends)
+        pdf["filtered"] = out
+        return pdf.loc[into // chunk == piece, [*KEYS, "sample_idx", "filtered"]]
     return run
 
 
@@ -187,20 +197,21 @@ def record_bandpass(samples: DataFrame, chunk: int = RUN_CHUNK, warmup: int = RU
     """Zero-phase band-pass along each record and lead, run by run of usable samples.
 
     A run is a stretch of consecutive positions with finite values; runs of 27
-    samples or fewer, and samples outside runs, give null. Positions are cut
-    into chunks; each chunk is filtered in one task together with ``warmup``
-    samples on each side, so a run of any length is filtered in bounded
-    pieces. Where a run begins or ends inside a chunk's context the exact odd
-    extension and steady-state start are used.
+    samples or fewer, and samples outside runs, give null. A run of up to
+    ``chunk`` samples (48 minutes at 360 Hz) is filtered whole, wherever it
+    lies. A longer one is cut into pieces of that length, counted from its
+    start, each filtered with ``warmup`` samples on either side; these differ
+    from the whole-run filter by no more than that filter's own rounding. Short
+    runs that start near one another share a task's group.
     """
     if chunk <= 2 * warmup + 2:
         raise ValueError("chunk must exceed twice the warm-up")
-    p = F.col("sample_idx")
-    home = F.floor(p / chunk)
-    before = F.when(p - home * chunk <= warmup, home - 1)
-    after = F.when((home + 1) * chunk - p <= warmup + 1, home + 1)
-    ctx = F.filter(F.array(home, before, after), lambda c: c.isNotNull())
-    spread = (samples.select("record_id", F.col("lead").cast("int").alias("lead"), "sample_idx", "value")
-              .withColumn("_ctx", F.explode(ctx)))
-    return spread.groupBy("record_id", "lead", "_ctx").applyInPandas(
-        _bandpass_chunk(chunk, warmup), _BANDPASS_OUT)
+    into = F.col("sample_idx") - F.col("run_start")
+    home = F.floor(into / chunk)
+    before = F.when((home > 0) & (into - home * chunk <= warmup), home - 1)
+    after = F.when((home + 1) * chunk - into <= warmup, home + 1)
+    pieces = F.filter(F.array(home, before, after), lambda c: c.isNotNull())
+    spread = (with_run_start(samples).withColumn("_piece", F.explode(pieces))
+              .withColumn("_near", F.floor(F.col("run_start") / chunk)))
+    return spread.groupBy(*KEYS, "_near", "_piece").applyInPandas(
+        _bandpass_pieces(chunk, warmup), "record_id string, lead int, sample_idx long, filtered double")

@@ -2,11 +2,14 @@
 
 A run is one batch. It reads the pipeline's cursor, fixes each partition's
 offset range once, records that plan, writes every sink for the batch, and
-only then saves the cursor. Sinks overwrite their own (pipeline, batch_id)
-folder and the feature table keeps a ledger of published batches, so a
-replay of a batch replaces its rows instead of adding to them. When a run
+only then saves the cursor. Every sink, the feature table included, replaces
+only the batch's own files, so a replay of a batch adds nothing. When a run
 finds a planned batch whose cursor was never saved, it finishes that batch
-first, with the same ranges.
+first, with the same ranges. While one run of a pipeline works, others leave
+the messages to it.
+
+A ``Workspace`` names the archive, table and state that runs share. Scheduled
+runs pass the same one each time; without one, a job makes a fresh workspace.
 """
 
 from __future__ import annotations
@@ -18,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions import features, messages
-from beatline.operators.joins import sized_broadcast
-from beatline.operators.offsets import latest_cursors, next_offsets, partition_bounds
+from beatline.operators.offsets import next_offsets, partition_bounds, positions_of
 from beatline.plans.signals import widen
-from beatline.schemas import FEATURE_COLUMNS, TOPIC
+from beatline.schemas import FEATURE_TABLE_SCHEMA, LOG_SCHEMA, MESSAGE_SCHEMA, TOPIC
 from beatline.session import new_run_dir
 from beatline.sinks import outputs
 from beatline.sinks.store import PipelineState
@@ -33,10 +35,15 @@ COORDS = ["topic", "partition", "offset"]
 
 @dataclass
 class Workspace:
-    """Folders of one deployment of the pipelines."""
+    """Folders and feature table of one deployment of the pipelines.
+
+    ``table_format`` is ``parquet`` for a table of files under ``root``, or
+    ``iceberg`` for a table that an Iceberg catalog keeps.
+    """
 
     root: str
     table: str
+    table_format: str = "parquet"
 
     @property
     def state(self) -> str:
@@ -50,10 +57,6 @@ class Workspace:
     def rejects(self) -> str:
         return f"{self.root}/rejects"
 
-    @property
-    def feature_log(self) -> str:
-        return f"{self.root}/feature_log"
-
     @property
     def table_location(self) -> str:
         return f"{self.root}/feature_table"
@@ -63,8 +66,18 @@ class Workspace:
         return f"{self.root}/namespace"
 
     def ensure_table(self, spark: SparkSession) -> None:
-        outputs.ensure_feature_table(spark, self.table, location=self.table_location,
-                                     namespace_location=self.namespace_location)
+        if self.table_format == "parquet":
+            outputs.ensure_feature_table(spark, self.table, location=self.table_location,
+                                         namespace_location=self.namespace_location)
+        else:
+            outputs.ensure_feature_table(spark, self.table, self.table_format)
+
+    def append(self, spark: SparkSession, rows: DataFrame, pipeline: str, batch_id: int) -> None:
+        """Put one batch's feature rows into the table, once however often it is repeated."""
+        if self.table_format == "parquet":
+            outputs.append_features(spark, rows, self.table, pipeline, batch_id)
+        else:
+            outputs.append_features_iceberg(spark, rows, self.table, pipeline, batch_id)
 
 
 def new_workspace(spark: SparkSession, kind: str) -> Workspace:
@@ -74,22 +87,22 @@ def new_workspace(spark: SparkSession, kind: str) -> Workspace:
     return Workspace(root=root, table=f"ecg_{tag}.ecg_features")
 
 
-def plan_ranges(log: DataFrame, state: PipelineState, pipeline: str, topic: str,
+def plan_ranges(log: logsrc.FileLog | logsrc.KafkaLog, state: PipelineState, pipeline: str, topic: str,
                 max_per_partition: int | None = None) -> DataFrame:
     """Unread offset range per partition: from the cursor (or the earliest offset) to the end.
 
-    With ``max_per_partition`` the range stops that many offsets after its start.
+    Only rows past the cursor are read to find the ends. With
+    ``max_per_partition`` the range stops that many offsets after its start.
     Partitions with nothing unread are left out.
     """
-    bounds = partition_bounds(log.where(F.col("topic") == topic))
-    cur = sized_broadcast(state.latest(pipeline, topic).select("partition", F.col("next_offset").alias("_cur")))
-    start = F.coalesce(F.col("_cur"), F.col("start_offset"))
-    end = F.col("end_offset")
-    if max_per_partition:
-        end = F.least(end, start + F.lit(int(max_per_partition)))
-    ranges = bounds.join(cur, "partition", "left").select(
-        "partition", start.alias("start_offset"), end.alias("end_offset"))
-    return ranges.where(F.col("start_offset") < F.col("end_offset"))
+    cursors = positions_of(state.cursors(), pipeline, topic)
+    ends = partition_bounds(log.after(topic, cursors)).collect()
+    ranges = []
+    for part in ends:
+        start = cursors.get(part["partition"], part["start_offset"])
+        end = min(part["end_offset"], start + max_per_partition) if max_per_partition else part["end_offset"]
+        ranges.append((part["partition"], start, end))
+    return state.spark.createDataFrame(ranges, "partition int, start_offset long, end_offset long")
 
 
 def feature_batch_rows(parsed: DataFrame) -> DataFrame:
@@ -99,55 +112,57 @@ def feature_batch_rows(parsed: DataFrame) -> DataFrame:
     return widen(with_f, "features", COORDS + ["timestamp", "label"])
 
 
-def write_batch(spark: SparkSession, batch: DataFrame, ws: Workspace, state: PipelineState,
-                pipeline: str, batch_id: int, sinks: tuple[str, ...]) -> None:
+def write_batch(spark: SparkSession, batch: DataFrame, ws: Workspace, pipeline: str, batch_id: int,
+                sinks: tuple[str, ...]) -> None:
     """Write every sink of one batch; each write replaces only this batch's output."""
     tagged = messages.with_reject_reason(batch)
     parsed = messages.parse_messages(tagged, keep=COORDS + ["reason", "value"])
-    if "raw" in sinks:
-        outputs.write_raw(parsed, ws.archive, pipeline, batch_id)
-    outputs.write_rejects(parsed.where(F.col("reason").isNotNull()), ws.rejects, pipeline, batch_id)
-    if "features" in sinks:
-        path = outputs.write_feature_log(feature_batch_rows(parsed.drop("reason", "value")),
-                                         ws.feature_log, pipeline, batch_id)
-        ws.ensure_table(spark)
-        outputs.append_features(spark, spark.read.parquet(path), ws.table, state, pipeline, batch_id)
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if "raw" in sinks:
+            outputs.write_raw(parsed, ws.archive, pipeline, batch_id)
+        outputs.write_rejects(parsed.where(F.col("reason").isNotNull()), ws.rejects, pipeline, batch_id)
+        if "features" in sinks:
+            ws.ensure_table(spark)
+            ws.append(spark, feature_batch_rows(parsed.drop("reason", "value")), pipeline, batch_id)
+    finally:
+        parsed.unpersist()
 
 
-def run_ingest(spark: SparkSession, log: DataFrame, ws: Workspace, state: PipelineState, pipeline: str,
-               sinks: tuple[str, ...] = ("raw", "features"), topic: str = TOPIC,
-               max_per_partition: int | None = None, before_cursor_save=None) -> int | None:
-    """One run of a pipeline; returns the batch id written, or None when nothing was unread.
+def run_ingest(spark: SparkSession, log: DataFrame | logsrc.FileLog | logsrc.KafkaLog, ws: Workspace,
+               state: PipelineState, pipeline: str, sinks: tuple[str, ...] = ("raw", "features"),
+               topic: str = TOPIC, max_per_partition: int | None = None, before_cursor_save=None) -> int | None:
+    """One run of a pipeline; returns the batch id written.
 
-    ``before_cursor_save(batch_id)`` is called after the sinks and before the
-    cursor is saved.
+    None means that nothing was unread, or that another run of the pipeline is
+    at work. ``before_cursor_save(batch_id)`` is called after the sinks and
+    before the cursor is saved.
     """
-    planned = state.last_planned(pipeline)
-    committed = state.last_committed(pipeline)
-    if planned is not None and (committed is None or committed < planned):
-        batch_id = planned
-        plan = state.plan(pipeline, batch_id)
-    else:
-        batch_id = 0 if planned is None else planned + 1
-        ranges = plan_ranges(log, state, pipeline, topic, max_per_partition)
-        if ranges.limit(1).count() == 0:
+    if isinstance(log, DataFrame):
+        log = logsrc.FileLog(log)
+    if "features" in sinks:
+        ws.ensure_table(spark)
+    with state.claim(pipeline) as claimed:
+        if not claimed:
             return None
-        plan = state.write_plan(ranges, pipeline, batch_id, topic)
-    batch = logsrc.range_scan(log, topic, plan).select(*log.columns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_batch(spark, batch, ws, state, pipeline, batch_id, sinks)
+        batch_id = state.last_planned(pipeline)
+        committed = state.last_committed(pipeline)
+        if batch_id is None or (committed is not None and committed >= batch_id):
+            batch_id = 0 if batch_id is None else batch_id + 1
+            ranges = plan_ranges(log, state, pipeline, topic, max_per_partition)
+            if ranges.isEmpty():
+                return None
+            state.write_plan(ranges, pipeline, batch_id, topic)
+        ranges = logsrc.ranges_of(state.plan(pipeline, batch_id))
+        write_batch(spark, log.between(topic, ranges).select(*LOG_SCHEMA.names), ws, pipeline, batch_id, sinks)
         if before_cursor_save is not None:
             before_cursor_save(batch_id)
-        old = state.latest(pipeline, topic).select("partition", F.col("next_offset").alias("_old"))
-        read_to = next_offsets(batch).select("partition", F.col("next_offset").alias("_read"))
-        planned_to = plan.select("partition", F.col("end_offset").alias("_plan"))
-        merged = (old.join(read_to, "partition", "full_outer").join(planned_to, "partition", "full_outer")
-                  .select(F.lit(topic).alias("topic"), "partition",
-                          F.greatest("_old", "_read", "_plan").alias("next_offset")))
-        state.save_cursor(merged, pipeline, batch_id)
-    finally:
-        batch.unpersist()
-    return batch_id
+        reached = positions_of(state.cursors(), pipeline, topic)
+        for partition, (_, end) in ranges.items():
+            reached[partition] = max(end, reached.get(partition, end))
+        state.save_cursor(spark.createDataFrame([(topic, p, o) for p, o in reached.items()],
+                                                "topic string, partition int, next_offset long"), pipeline, batch_id)
+        return batch_id
 
 
 def run_until_caught_up(spark: SparkSession, log: DataFrame, ws: Workspace, state: PipelineState,
@@ -162,47 +177,47 @@ def run_until_caught_up(spark: SparkSession, log: DataFrame, ws: Workspace, stat
         done.append(batch_id)
 
 
-def feature_log_rows(spark: SparkSession, ws: Workspace, pipeline: str) -> DataFrame:
-    """Every feature row a pipeline wrote, with coordinates (topic, partition, offset)."""
-    rows = outputs.read_batches(spark, ws.feature_log, pipeline)
-    return rows.select(*COORDS, "timestamp", "label", *FEATURE_COLUMNS)
-
-
-def _setup(spark: SparkSession, folder: str, kind: str) -> tuple[DataFrame, Workspace, PipelineState]:
-    ws = new_workspace(spark, kind)
+def _setup(spark: SparkSession, folder: str, kind: str,
+           ws: Workspace | None) -> tuple[DataFrame, Workspace, PipelineState]:
+    ws = ws or new_workspace(spark, kind)
     state = PipelineState(spark, ws.state, history=log_cursors(spark, folder))
     return signal_log(spark, folder), ws, state
 
 
-def ingest_raw(spark: SparkSession, folder: str) -> DataFrame:
+def _new_features(spark: SparkSession, ws: Workspace, pipeline: str, batch_id: int | None) -> DataFrame:
+    """What one run added to the table; nothing when it found nothing unread."""
+    if batch_id is None:
+        return spark.createDataFrame([], FEATURE_TABLE_SCHEMA)
+    return outputs.appended_features(spark, ws.table, pipeline, batch_id).select(*FEATURE_TABLE_SCHEMA.names)
+
+
+def ingest_raw(spark: SparkSession, folder: str, ws: Workspace | None = None) -> DataFrame:
     """Archive every unread message of the topic as parsed fields and advance the 'raw' cursor."""
-    log, ws, state = _setup(spark, folder, "ingest-raw")
+    log, ws, state = _setup(spark, folder, "ingest-raw", ws)
     batch_id = run_ingest(spark, log, ws, state, "raw", sinks=("raw",))
     if batch_id is None:
-        return spark.createDataFrame([], "timestamp string, label string, ecg_signal array<double>")
-    raw = outputs.read_raw(spark, f"{ws.archive}/pipeline=raw")
-    return raw.select("timestamp", "label", "ecg_signal")
+        return spark.createDataFrame([], MESSAGE_SCHEMA)
+    return outputs.read_raw(spark, outputs.batch_path(ws.archive, "raw", batch_id)).select(*MESSAGE_SCHEMA.names)
 
 
-def ingest_features(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_features(spark: SparkSession, folder: str, ws: Workspace | None = None) -> DataFrame:
     """Append a 54-feature row per unread valid message to the table and advance the 'features' cursor."""
-    log, ws, state = _setup(spark, folder, "ingest-features")
-    run_ingest(spark, log, ws, state, "features", sinks=("features",))
-    return spark.table(ws.table)
+    log, ws, state = _setup(spark, folder, "ingest-features", ws)
+    return _new_features(spark, ws, "features", run_ingest(spark, log, ws, state, "features", sinks=("features",)))
 
 
-def ingest_combined(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_combined(spark: SparkSession, folder: str, ws: Workspace | None = None) -> DataFrame:
     """Scheduled job: archive unread messages, then append their features, under one 'combined' cursor."""
-    log, ws, state = _setup(spark, folder, "ingest-combined")
-    run_ingest(spark, log, ws, state, "combined", sinks=("raw", "features"))
-    return spark.table(ws.table)
+    log, ws, state = _setup(spark, folder, "ingest-combined", ws)
+    return _new_features(spark, ws, "combined", run_ingest(spark, log, ws, state, "combined"))
 
 
-def ingest_catch_up(spark: SparkSession, folder: str, max_per_partition: int = 1000) -> DataFrame:
-    """Capped 'features' runs until nothing is unread; all rows appended, with coordinates."""
-    log, ws, state = _setup(spark, folder, "ingest-catch-up")
+def ingest_catch_up(spark: SparkSession, folder: str, max_per_partition: int = 1000,
+                    ws: Workspace | None = None) -> DataFrame:
+    """Capped 'features' runs until nothing is unread; the table's rows from this pipeline, with coordinates."""
+    log, ws, state = _setup(spark, folder, "ingest-catch-up", ws)
     run_until_caught_up(spark, log, ws, state, "features", ("features",), max_per_partition)
-    return feature_log_rows(spark, ws, "features")
+    return outputs.appended_features(spark, ws.table, "features")
 
 
 def backfill_features(spark: SparkSession, folder: str, topic: str = TOPIC,

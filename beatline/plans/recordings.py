@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from beatline.functions import features, messages
 from beatline.operators import recordings as rec
+from beatline.operators import rhythm
 from beatline.operators import segments as seg
 from beatline.plans.ingest import new_workspace
 from beatline.plans.signals import widen
@@ -55,14 +56,24 @@ def record_features(spark: SparkSession, folder: str) -> DataFrame:
     written with their reason to a reject folder of the run.
     """
     samples, annotations = ecg_samples(spark, folder), ecg_annotations(spark, folder)
-    segments = seg.segments_as_messages(seg.beat_segments(samples, annotations))
+    segments = seg.segments_as_messages(seg.beat_segments(samples, annotations)).checkpoint()
     rows, invalid = record_feature_rows(segments)
     ws = new_workspace(spark, "record-features")
-    no_segment = seg.segment_rejects(samples, annotations)
+    no_segment = seg.without_segment(samples, annotations, segments)
     no_segment.unionByName(invalid).write.mode("overwrite").parquet(f"{ws.rejects}/record_features")
     return rows
 
 
+def rhythm_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rhythm episodes of each recording, such as atrial fibrillation, with beats and heart rate."""
+    return rhythm.rhythm_episodes(ecg_annotations(spark, folder))
+
+
+def heart_rate_variability(spark: SparkSession, folder: str) -> DataFrame:
+    """How the time between normal beats varies, per recording and five minutes."""
+    return rhythm.heart_rate_variability(ecg_annotations(spark, folder))
+
+
 def lead_select(spark: SparkSession, folder: str, lead: int = 0) -> DataFrame:
     """One lead of every recording as a one-channel sample table."""
     return rec.lead_select(ecg_samples(spark, folder), lead)

@@ -1,4 +1,4 @@
-"""Sinks: raw archive, reject output, feature log, feature table and the file-backed log.
+"""Sinks: raw archive, reject output, feature table and the file-backed log.
 
 Every pipeline sink writes one sub-folder per (pipeline, batch_id) and
 overwrites only that sub-folder, so replaying a batch replaces its own rows
@@ -7,10 +7,18 @@ and leaves every other batch's files untouched.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from beatline.operators.joins import sized_broadcast
+from beatline.schemas import FEATURE_TABLE_SCHEMA, LOG_COORDINATES, LOG_SCHEMA, MESSAGE_SCHEMA
+from beatline.sinks.store import read_or_empty
 
-from beatline.schemas import FEATURE_COLUMNS, FEATURE_TABLE_SCHEMA, MESSAGE_SCHEMA
+# What a feature table's own files hold: the table's columns, and the message each row came from.
+FEATURE_FILE_SCHEMA = T.StructType([LOG_SCHEMA[c] for c in LOG_COORDINATES] + FEATURE_TABLE_SCHEMA.fields)
 
 
 def batch_path(root: str, pipeline: str, batch_id) -> str:
@@ -46,21 +54,6 @@ def write_rejects(rejects: DataFrame, root: str, pipeline: str, batch_id) -> str
     return path
 
 
-def write_feature_log(rows: DataFrame, root: str, pipeline: str, batch_id) -> str:
-    """Feature rows of one batch with their log coordinates."""
-    path = batch_path(root, pipeline, batch_id)
-    rows.write.mode("overwrite").parquet(path)
-    return path
-
-
-def read_batches(spark: SparkSession, root: str, pipeline: str, schema=None) -> DataFrame:
-    """Every batch a pipeline wrote under ``root``, with its batch_id."""
-    reader = spark.read.option("basePath", root)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{root.rstrip('/')}/pipeline={pipeline}")
-
-
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the namespace when it does not exist yet."""
     where = f" LOCATION '{location}'" if location else ""
@@ -70,7 +63,8 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
 def feature_table_ddl(name: str, fmt: str = "parquet", location: str | None = None) -> str:
     cols = ",\n  ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in FEATURE_TABLE_SCHEMA.fields)
     where = f"\nLOCATION '{location}'" if location else ""
-    return f"CREATE TABLE IF NOT EXISTS {name} (\n  {cols}\n) USING {fmt}{where}"
+    nested = "\nOPTIONS (recursiveFileLookup 'true')" if fmt == "parquet" else ""
+    return f"CREATE TABLE IF NOT EXISTS {name} (\n  {cols}\n) USING {fmt}{nested}{where}"
 
 
 def ensure_feature_table(spark: SparkSession, name: str, fmt: str = "parquet",
@@ -91,67 +85,81 @@ def table_columns(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
-def append_features(spark: SparkSession, rows: DataFrame, table: str, state=None,
-                    pipeline: str | None = None, batch_id=None) -> bool:
-    """Append feature rows (timestamp, label, feature_0..53) to the table in one write.
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that holds a file-backed table's data."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+    return details.where(F.col("col_name") == "Location").first()["data_type"]
+
 
-    The write is one Spark job, committed as a whole; a failed job leaves the
-    table as it was. With a pipeline state, the batch is recorded in the
-    ledger after the append and a retried append of a recorded batch adds
-    nothing. Returns whether rows were written.
+def append_features(spark: SparkSession, rows: DataFrame, table: str, pipeline: str, batch_id) -> None:
+    """Put a batch's feature rows (timestamp, label, feature_0..53) into the table.
+
+    Each batch has its own folder among the table's files, and a write replaces
+    only that folder. So a repeated append of a batch adds nothing, wherever the
+    first one stopped, and a failed one leaves the other rows as they were. The
+    log coordinates (topic, partition, offset) are stored beside the table's
+    columns, null where ``rows`` has none.
     """
-    if state is not None and state.committed(table, pipeline, batch_id):
-        return False
-    rows.select("timestamp", "label", *FEATURE_COLUMNS).write.insertInto(table)
-    if state is not None:
-        state.record_commit(table, pipeline, batch_id)
-    return True
+    stored = [F.col(f.name).cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+              for f in FEATURE_FILE_SCHEMA]
+    rows.select(*stored).write.mode("overwrite").parquet(f"{table_location(spark, table)}/{pipeline}/{batch_id}")
+    spark.catalog.refreshTable(table)
+
+
+def appended_features(spark: SparkSession, table: str, pipeline: str, batch_id=None) -> DataFrame:
+    """The table's rows that a pipeline (or one batch of it) appended, with their log coordinates."""
+    path = f"{table_location(spark, table)}/{pipeline}" + ("" if batch_id is None else f"/{batch_id}")
+    return read_or_empty(spark, path, FEATURE_FILE_SCHEMA)
 
 
-def dedupe_table(spark: SparkSession, table: str, staging: str) -> DataFrame:
+def dedupe_table(spark: SparkSession, table: str, target: str) -> DataFrame:
     """Replace the table's content with one copy of each group of equal rows.
 
     Groups compare all columns, null matching null. The distinct rows are
-    written to ``staging`` first (a fresh folder), then swapped in with one
-    INSERT OVERWRITE, so a failure leaves either the old or the new content.
-    Returns the groups with their number of copies.
+    written to ``target`` (a fresh folder), and then the catalog points the
+    table there in one step: a failure before it leaves the table as it was.
+    The old files stay for the owner to remove. Run it while no pipeline
+    appends. Returns the groups with their number of copies.
     """
     cols = spark.table(table).columns
     groups = spark.table(table).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    groups.write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).select(*cols).write.insertInto(table, overwrite=True)
-    return spark.read.parquet(staging)
+    groups.write.mode("errorifexists").parquet(target)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
+    spark.catalog.refreshTable(table)
+    return spark.read.parquet(target)
 
 
 def publish_to_log(messages: DataFrame, log_path: str, topic: str, current: DataFrame) -> DataFrame:
     """Append unkeyed messages to a file-backed log, continuing each partition's offsets.
 
-    ``current`` is the log as it is. Messages are spread over the topic's
-    existing partitions by a hash of ``value`` and the message key columns,
-    then numbered within each partition from its old end without gaps. The
-    numbered rows are checkpointed before the append, so the offsets are
-    fixed once; only new files are written. Returns the appended rows.
+    ``current`` is the log as it is. As a producer sends whole batches to one
+    partition, each slice of the input (one task's messages) goes to one of the
+    topic's existing partitions. Messages are numbered inside their slice, and
+    slices follow one another from the partition's old end, so there are no
+    gaps and no task sorts a partition. The numbered slices are checkpointed
+    first, which fixes the offsets. Returns the appended rows.
     """
+    spark = messages.sparkSession
     ends = (current.where(F.col("topic") == topic).groupBy("partition")
-            .agg((F.max("offset") + 1).alias("_end")))
-    parts = ends.select("partition").orderBy("partition")
-    n_parts = parts.count()
-    if n_parts == 0:
-        ends = messages.sparkSession.createDataFrame([(0, 0)], "partition int, _end long")
-        n_parts = 1
-    slot = Window.orderBy("partition")
-    slots = ends.withColumn("_slot", F.row_number().over(slot) - 1)
-    spread = messages.withColumn("_slot", F.pmod(F.xxhash64("value", *[c for c in messages.columns
-                                                                         if c != "value"]), F.lit(n_parts)))
-    joined = spread.join(F.broadcast(slots), "_slot")
-    seq = Window.partitionBy("partition").orderBy(F.xxhash64(*messages.columns), *messages.columns)
-    rows = joined.select(
-        F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"),
-        F.col("partition").cast("int"), (F.col("_end") + F.row_number().over(seq) - 1).alias("offset"),
-        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
-    ).checkpoint(eager=True)
-    rows.write.mode("append").parquet(log_path)
-    return rows
+            .agg((F.max("offset") + 1).alias("_end")).collect())
+    ends = sorted((r["partition"], r["_end"]) for r in ends) or [(0, 0)]
+    slots = spark.createDataFrame([(i, p, end) for i, (p, end) in enumerate(ends)],
+                                  "_slot int, partition int, _end long")
+    in_slice = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    rows = (messages.select("value", F.spark_partition_id().alias("_slice"), in_slice.alias("_row"))
+            .checkpoint(eager=True))
+    # One row per task from here on.
+    counts = (rows.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_slot", F.pmod("_slice", F.lit(len(ends)))).join(F.broadcast(slots), "_slot"))
+    earlier = Window.partitionBy("partition").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_slice", "partition",
+                           (F.col("_end") + F.coalesce(F.sum("_n").over(earlier), F.lit(0))).alias("_start"))
+    placed = rows.join(sized_broadcast(starts), "_slice").select(
+        F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"), "partition",
+        (F.col("_start") + F.col("_row")).alias("offset"),
+        F.lit(dt.datetime.now(dt.timezone.utc)).alias("timestamp"), F.lit(0).alias("timestampType"))
+    placed.write.mode("append").parquet(log_path)
+    return placed
 
 
 def write_log_kafka(messages: DataFrame, servers: str, topic: str, options: dict | None = None) -> None:
@@ -163,11 +171,14 @@ def write_log_kafka(messages: DataFrame, servers: str, topic: str, options: dict
     writer.save()
 
 
-def append_features_iceberg(rows: DataFrame, table: str, pipeline: str, batch_id) -> None:
+def append_features_iceberg(spark: SparkSession, rows: DataFrame, table: str, pipeline: str, batch_id) -> None:
     """Append feature rows to an Iceberg table in one snapshot tagged with the batch.
 
-    The batch tag lands in the snapshot summary in the same commit as the rows,
-    so a replay can check the table's snapshots instead of a separate ledger.
+    The tag is committed together with the rows, so a batch whose tag is
+    already there is left out.
     """
-    (rows.select("timestamp", "label", *FEATURE_COLUMNS).writeTo(table)
-     .option("snapshot-property.beatline.batch", f"{pipeline}:{batch_id}").append())
+    tag = f"{pipeline}:{batch_id}"
+    tagged = spark.table(f"{table}.snapshots").where(F.col("summary")["beatline.batch"] == tag)
+    if tagged.limit(1).count() == 0:
+        (rows.select(*FEATURE_TABLE_SCHEMA.names).writeTo(table)
+         .option("snapshot-property.beatline.batch", tag).append())

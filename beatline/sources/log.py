@@ -2,20 +2,20 @@
 
 Two backings share one column layout (key, value, topic, partition, offset,
 timestamp, timestampType): a Kafka topic, read with Spark's Kafka source, and a
-file-backed copy of it, a folder of Parquet files with the same columns. The
-file-backed log is what the jobs and tests here run on; the Kafka adapter only
-builds the source options.
+file-backed copy of it, a folder of Parquet files with the same columns.
+``FileLog`` and ``KafkaLog`` give an ingest the same two reads: all rows past
+the saved positions, and the rows of fixed offset ranges.
 """
 
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.operators.joins import sized_broadcast
-from beatline.operators.offsets import partition_bounds
+from beatline.operators.offsets import in_ranges, partition_bounds, past_positions
 from beatline.schemas import LOG_SCHEMA
 
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
@@ -48,12 +48,17 @@ def kafka_offsets_json(topic: str, offsets: dict[int, int]) -> str:
 def read_log_kafka(spark: SparkSession, servers: str, topic: str,
                    start: dict[int, int] | None = None, end: dict[int, int] | None = None,
                    options: dict | None = None) -> DataFrame:
-    """A Kafka topic between per-partition offsets as a batch (start inclusive, end exclusive)."""
-    reader = (spark.read.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", kafka_offsets_json(topic, start) if start else "earliest")
-              .option("endingOffsets", kafka_offsets_json(topic, end) if end else "latest"))
+    """A Kafka topic between per-partition offsets as a batch (start inclusive, end exclusive).
+
+    With ``start``, only its partitions are read; an offset of -2 stands for the earliest.
+    """
+    reader = spark.read.format("kafka").option("kafka.bootstrap.servers", servers)
+    if start:
+        reader = (reader.option("assign", json.dumps({topic: sorted(start)}))
+                  .option("startingOffsets", kafka_offsets_json(topic, start)))
+    else:
+        reader = reader.option("subscribe", topic).option("startingOffsets", "earliest")
+    reader = reader.option("endingOffsets", kafka_offsets_json(topic, end) if end else "latest")
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load()
@@ -79,16 +84,53 @@ def fixed_bounds(log: DataFrame, topic: str) -> DataFrame:
     return partition_bounds(log.where(F.col("topic") == topic)).checkpoint(eager=True)
 
 
+def ranges_of(ranges: DataFrame) -> dict[int, tuple[int, int]]:
+    """Offset ranges (partition, start_offset, end_offset) as a mapping: one entry per partition of a topic."""
+    return {r.partition: (r.start_offset, r.end_offset)
+            for r in ranges.select("partition", "start_offset", "end_offset").collect()}
+
+
 def range_scan(log: DataFrame, topic: str, ranges: DataFrame) -> DataFrame:
     """Rows of ``topic`` with start_offset <= offset < end_offset of their partition's range.
 
     ``ranges`` is (partition, start_offset, end_offset), one row per partition;
-    partitions without a range give no rows. The topic filter is pushed into
-    the Parquet scan; the range table is broadcast after a size check.
+    partitions without a range give no rows. Topic and offsets are pushed into
+    the Parquet scan.
     """
-    small = sized_broadcast(ranges.select("partition", "start_offset", "end_offset"))
-    rows = log.where(F.col("topic") == topic).join(small, "partition", "inner")
-    return rows.where((F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset")))
+    return FileLog(log).between(topic, ranges_of(ranges))
+
+
+@dataclass
+class FileLog:
+    """A file-backed log read by position or by range."""
+
+    rows: DataFrame
+
+    def after(self, topic: str, positions: dict[int, int]) -> DataFrame:
+        """Rows at or past each partition's position; partitions without one from their start."""
+        return self.rows.where((F.col("topic") == topic) & past_positions(positions))
+
+    def between(self, topic: str, ranges: dict[int, tuple[int, int]]) -> DataFrame:
+        """Rows of the given offset range of each partition."""
+        return self.rows.where((F.col("topic") == topic) & in_ranges(ranges))
+
+
+@dataclass
+class KafkaLog:
+    """A Kafka topic with a known number of partitions, read by position or by range."""
+
+    spark: SparkSession
+    servers: str
+    partitions: int
+    options: dict = field(default_factory=dict)
+
+    def after(self, topic: str, positions: dict[int, int]) -> DataFrame:
+        start = {p: positions.get(p, -2) for p in range(self.partitions)}
+        return read_log_kafka(self.spark, self.servers, topic, start, options=self.options)
+
+    def between(self, topic: str, ranges: dict[int, tuple[int, int]]) -> DataFrame:
+        return read_log_kafka(self.spark, self.servers, topic, {p: r[0] for p, r in ranges.items()},
+                              {p: r[1] for p, r in ranges.items()}, self.options)
 
 
 def scan_ranges(bounds: DataFrame, starts: dict[int, int] | None = None,

@@ -1,22 +1,18 @@
 """Structured Streaming jobs over the message log.
 
 Progress lives in each query's checkpoint folder. ``foreachBatch`` sinks write
-one folder per micro-batch id and overwrite only it, and the feature table's
-ledger skips batches it already holds, so a micro-batch replayed after a
-restart replaces its own output instead of adding to it.
+one folder per micro-batch id and overwrite only it, so a micro-batch replayed
+after a restart replaces its own output instead of adding to it.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions import messages
-from beatline.plans.ingest import COORDS, Workspace, feature_batch_rows
+from beatline.plans.ingest import Workspace, write_batch
 from beatline.schemas import MESSAGE_SCHEMA, TOPIC
-from beatline.sinks import outputs
-from beatline.sinks.store import PipelineState
 
 
 def start(writer, trigger: str | None):
@@ -26,31 +22,20 @@ def start(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger).start()
 
 
-def combined_batch_writer(spark: SparkSession, ws: Workspace, state: PipelineState, pipeline: str, topic: str):
-    """The per-micro-batch work of the combined ingest: archive, rejects, features, table."""
+def combined_batch_writer(spark: SparkSession, ws: Workspace, pipeline: str, topic: str):
+    """The per-micro-batch work of the combined ingest: archive, rejects, feature table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("topic") == topic).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            tagged = messages.with_reject_reason(rows)
-            parsed = messages.parse_messages(tagged, keep=COORDS + ["reason", "value"])
-            outputs.write_raw(parsed, ws.archive, pipeline, batch_id)
-            outputs.write_rejects(parsed.where(F.col("reason").isNotNull()), ws.rejects, pipeline, batch_id)
-            path = outputs.write_feature_log(feature_batch_rows(parsed.drop("reason", "value")),
-                                             ws.feature_log, pipeline, batch_id)
-            ws.ensure_table(spark)
-            outputs.append_features(spark, spark.read.parquet(path), ws.table, state, pipeline, batch_id)
-        finally:
-            rows.unpersist()
+        write_batch(spark, batch.where(F.col("topic") == topic), ws, pipeline, batch_id, ("raw", "features"))
     return write
 
 
 def run_combined_stream(spark: SparkSession, log_stream: DataFrame, ws: Workspace, pipeline: str = "stream",
                         topic: str = TOPIC, trigger: str | None = None):
     """Run the combined ingest as a stream; returns the started query."""
-    state = PipelineState(spark, ws.state)
+    ws.ensure_table(spark)
     writer = (log_stream.writeStream
               .option("checkpointLocation", f"{ws.root}/checkpoints/{pipeline}")
-              .foreachBatch(combined_batch_writer(spark, ws, state, pipeline, topic)))
+              .foreachBatch(combined_batch_writer(spark, ws, pipeline, topic)))
     return start(writer, trigger)
 
 
@@ -79,19 +64,25 @@ def minute_traffic(log_stream: DataFrame, watermark: str | None = None) -> DataF
             .select("topic", F.col("w.start").alias("window_start"), "messages", "null_payloads", "payload_bytes"))
 
 
-def run_minute_traffic(log_stream: DataFrame, out: str, checkpoint: str, watermark: str | None = None,
-                       trigger: str | None = None):
-    """Keep window counts in the checkpoint's state; each micro-batch writes its updated windows."""
+def minute_rejects(log_stream: DataFrame, topic: str = TOPIC) -> DataFrame:
+    """Messages that cannot yield features, per reason and one-minute window of broker time."""
+    rejects = messages.with_reject_reason(log_stream.where(F.col("topic") == topic)).where(F.col("reason").isNotNull())
+    return (rejects.groupBy(F.window("timestamp", "1 minute").alias("w"), "reason")
+            .agg(F.count(F.lit(1)).alias("rejects"))
+            .select(F.col("w.start").alias("window_start"), "reason", "rejects"))
+
+
+def run_counts(counts: DataFrame, out: str, checkpoint: str, trigger: str | None = None):
+    """Keep windowed counts in the checkpoint's state; each micro-batch writes its updated windows."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-    writer = (minute_traffic(log_stream, watermark).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return start(writer, trigger)
 
 
-def read_minute_traffic(spark: SparkSession, out: str) -> DataFrame:
-    """Final counts: for every window, the row of the latest micro-batch that updated it."""
+def read_counts(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """Final counts: for every key, the row of the latest micro-batch that updated it."""
     rows = spark.read.parquet(out)
-    latest = F.max_by(F.struct("messages", "null_payloads", "payload_bytes"), "batch_id")
-    return (rows.groupBy("topic", "window_start").agg(latest.alias("_l"))
-            .select("topic", "window_start", "_l.messages", "_l.null_payloads", "_l.payload_bytes"))
+    values = [c for c in rows.columns if c not in [*keys, "batch_id"]]
+    latest = F.max_by(F.struct(*values), "batch_id")
+    return rows.groupBy(*keys).agg(latest.alias("_l")).select(*keys, "_l.*")

@@ -1,12 +1,19 @@
 """Batch ingest runs: cursor advance, empty reruns, interrupted runs, capped catch-up, streams."""
 
+from unittest.mock import MagicMock
+
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from beatline.operators.offsets import any_of
 from beatline.plans import ingest, streams
-from beatline.plans.ingest import feature_log_rows, new_workspace, run_ingest, run_until_caught_up
+from beatline.plans.ingest import new_workspace, run_ingest, run_until_caught_up
+from beatline.plans.records import publish
+from beatline.schemas import FEATURE_TABLE_SCHEMA
 from beatline.sinks import outputs
 from beatline.sinks.store import PipelineState
+from beatline.sources.log import FileLog, KafkaLog
 from beatline.sources.tables import log_cursors, signal_log
 
 
@@ -45,7 +52,7 @@ def test_interrupted_run_is_finished_without_duplicates(spark, folder):
     assert state.last_committed("combined") is None
     while run_ingest(spark, log, ws, state, "combined") is not None:
         pass
-    rows = feature_log_rows(spark, ws, "combined")
+    rows = outputs.appended_features(spark, ws.table, "combined")
     assert rows.count() == rows.select("topic", "partition", "offset").distinct().count()
     assert spark.table(ws.table).count() == rows.count()
     log2, ws2, state2 = fresh(spark, folder, "t-plain")
@@ -57,10 +64,10 @@ def test_capped_catch_up_equals_one_run(spark, folder):
     log, ws, state = fresh(spark, folder, "t-capped")
     batches = run_until_caught_up(spark, log, ws, state, "features", ("features",), max_per_partition=3)
     assert len(batches) > 1
-    capped = {(r.partition, r.offset) for r in feature_log_rows(spark, ws, "features").collect()}
+    capped = {(r.partition, r.offset) for r in outputs.appended_features(spark, ws.table, "features").collect()}
     log2, ws2, state2 = fresh(spark, folder, "t-uncapped")
     run_ingest(spark, log2, ws2, state2, "features", sinks=("features",))
-    whole = {(r.partition, r.offset) for r in feature_log_rows(spark, ws2, "features").collect()}
+    whole = {(r.partition, r.offset) for r in outputs.appended_features(spark, ws2.table, "features").collect()}
     assert capped == whole
 
 
@@ -70,14 +77,123 @@ def test_stream_equals_backfill(spark, folder):
     assert streamed == batch
 
 
-def test_retried_append_adds_nothing(spark, folder):
+def feature_rows(spark, *labels):
+    """Feature rows made up for the test, one per label."""
+    return spark.createDataFrame([("t", label) + (0.5,) * 54 for label in labels], FEATURE_TABLE_SCHEMA)
+
+
+def test_retried_append_adds_nothing(spark):
     ws = new_workspace(spark, "t-append")
     ws.ensure_table(spark)
-    state = PipelineState(spark, ws.state)
-    rows = spark.table(ws.table).limit(0).unionByName(
-        spark.createDataFrame([("t", "N") + (0.5,) * 54], spark.table(ws.table).schema))
-    assert outputs.append_features(spark, rows, ws.table, state, "p", 1)
-    assert not outputs.append_features(spark, rows, ws.table, state, "p", 1)
+    outputs.append_features(spark, feature_rows(spark, "N"), ws.table, "p", 1)
+    outputs.append_features(spark, feature_rows(spark, "N"), ws.table, "p", 1)
     assert spark.table(ws.table).count() == 1
     ws.ensure_table(spark)
+    assert spark.table(ws.table).columns == FEATURE_TABLE_SCHEMA.names
     assert spark.table(ws.table).count() == 1
+
+
+def test_dedupe_switches_once_and_failed_dedupe_changes_nothing(spark):
+    ws = new_workspace(spark, "t-dedupe")
+    ws.ensure_table(spark)
+    outputs.append_features(spark, feature_rows(spark, "N", "N", None, None, "V"), ws.table, "p", 0)
+    taken = f"{ws.root}/taken"
+    spark.range(1).write.parquet(taken)
+    with pytest.raises(AnalysisException):
+        outputs.dedupe_table(spark, ws.table, taken)
+    assert spark.table(ws.table).count() == 5
+    groups = outputs.dedupe_table(spark, ws.table, f"{ws.root}/distinct")
+    assert {(r.label, r.copies) for r in groups.collect()} == {("N", 2), (None, 2), ("V", 1)}
+    assert sorted(str(r.label) for r in spark.table(ws.table).collect()) == ["N", "None", "V"]
+    outputs.append_features(spark, feature_rows(spark, "A"), ws.table, "p", 1)
+    assert spark.table(ws.table).count() == 4
+
+
+def test_overlapping_run_leaves_the_messages_to_the_first(spark, folder):
+    log, ws, state = fresh(spark, folder, "t-overlap")
+    second = []
+    first = run_ingest(spark, log, ws, state, "combined",
+                       before_cursor_save=lambda _: second.append(run_ingest(spark, log, ws, state, "combined")))
+    assert first == 0 and second == [None]
+    assert run_ingest(spark, log, ws, state, "combined") is None
+    rows = outputs.appended_features(spark, ws.table, "combined")
+    assert spark.table(ws.table).count() == rows.select("partition", "offset").distinct().count() > 0
+
+
+def test_claim_of_a_killed_run_lapses(spark):
+    state = PipelineState(spark, new_workspace(spark, "t-claim").state)
+    with state.claim("p") as held:
+        assert held
+        with state.claim("p") as other:
+            assert not other
+        with state.claim("p", lease_seconds=-60) as later:
+            assert later
+    with state.claim("p") as held:
+        assert held
+
+
+def test_scheduled_runs_share_a_workspace(spark, folder, tmp_path):
+    log, cursors = signal_log(spark, folder), log_cursors(spark, folder)
+    tables = str(tmp_path)
+    cursors.limit(0).write.parquet(f"{tables}/log_cursors.parquet")
+    early = F.col("offset") % 1000 < 20
+    log.where(early).write.parquet(f"{tables}/signal_log.parquet")
+    ws = new_workspace(spark, "t-scheduled")
+    cut = {r.partition: r.m for r in log.where(early).groupBy("partition").agg(F.max("offset").alias("m")).collect()}
+    first = ingest.ingest_combined(spark, tables, ws).count()
+    assert ingest.ingest_combined(spark, tables, ws).count() == 0
+    late = [(F.col("partition") == p) & (F.col("offset") > m) for p, m in cut.items()]
+    log.where(any_of(late)).write.mode("append").parquet(f"{tables}/signal_log.parquet")
+    second = ingest.ingest_combined(spark, tables, ws).count()
+    assert spark.table(ws.table).count() == first + second
+    whole = ingest.backfill_features(spark, tables).select("partition", "offset")
+    rows = outputs.appended_features(spark, ws.table, "combined").select("partition", "offset")
+    assert sorted(whole.collect()) == sorted(rows.collect())
+
+
+def test_runs_with_nothing_unread_return_typed_empty_tables(spark, folder, tmp_path):
+    signal_log(spark, folder).limit(0).write.parquet(f"{tmp_path}/signal_log.parquet")
+    log_cursors(spark, folder).limit(0).write.parquet(f"{tmp_path}/log_cursors.parquet")
+    for job in [ingest.ingest_raw, ingest.ingest_features, ingest.ingest_combined, ingest.ingest_catch_up]:
+        got, full = job(spark, str(tmp_path)), job(spark, folder)
+        assert got.count() == 0
+        assert got.dtypes == full.dtypes
+
+
+def test_offset_ranges_reach_the_scan(spark, folder):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    log = FileLog(signal_log(spark, folder))
+    plan = log.between("ecg-signals", {0: (5, 9)})._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(offset,5)" in pushed and "LessThan(offset,9)" in pushed
+
+
+def test_kafka_reads_start_and_stop_at_the_given_offsets():
+    reader = MagicMock()
+    reader.format.return_value = reader.option.return_value = reader
+    log = KafkaLog(MagicMock(read=reader), "broker:9092", partitions=2)
+    log.after("t", {1: 7})
+    log.between("t", {0: (3, 8)})
+    options = [call.args for call in reader.option.call_args_list]
+    assert options == [
+        ("kafka.bootstrap.servers", "broker:9092"), ("assign", '{"t": [0, 1]}'),
+        ("startingOffsets", '{"t": {"0": -2, "1": 7}}'), ("endingOffsets", "latest"),
+        ("kafka.bootstrap.servers", "broker:9092"), ("assign", '{"t": [0]}'),
+        ("startingOffsets", '{"t": {"0": 3}}'), ("endingOffsets", '{"t": {"0": 8}}')]
+
+
+def test_published_messages_continue_the_offsets_without_gaps(spark):
+    root = new_workspace(spark, "t-publish").root
+    # Messages made up for the test.
+    first = spark.range(0, 50, 1, 7).select(F.col("id").cast("string").cast("binary").alias("value"))
+    assert publish(spark, first, f"{root}/log").count() == 50
+    log = spark.read.parquet(f"{root}/log")
+    assert sorted(r.offset for r in log.collect()) == list(range(50))
+    log.limit(1).withColumn("partition", F.lit(3)).withColumn("offset", F.lit(9).cast("long")).write.mode(
+        "append").parquet(f"{root}/log")
+    second = publish(spark, first, f"{root}/log")
+    assert sorted(int(r.value) for r in second.collect()) == list(range(50))
+    ends = {0: 50, 3: 10}
+    for partition, end in ends.items():
+        offsets = sorted(r.offset for r in second.where(F.col("partition") == partition).collect())
+        assert offsets == list(range(end, end + len(offsets))) and offsets

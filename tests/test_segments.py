@@ -1,9 +1,12 @@
 """Segmentation and per-position operators on sample tables built here, against brute force."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from beatline.functions.stats import exact_median
 from beatline.operators import recordings as rec
+from beatline.operators import rhythm
 from beatline.operators import segments as seg
 
 
@@ -88,3 +91,48 @@ def test_grouped_stats_and_median(spark):
     assert got["e"].n == 0 and got["e"].mean is None
     approx = {a.record_id: a for a in rec.signal_median_approx(samples_df(spark, rows)).collect()}
     assert approx["r"].approx_median in (2.0, 3.0) and "e" not in approx
+
+
+def test_run_up_to_a_whole_chunk_is_exact_wherever_it_lies(spark):
+    from beatline.functions import dsp
+    rng = np.random.default_rng(7)
+    x = np.cumsum(rng.normal(size=400_000)) * 0.01
+    first = 1_000_003
+    smp = spark.createDataFrame(pd.DataFrame({"record_id": "r", "lead": 0, "sample_idx": np.arange(x.size) + first,
+                                              "value": x}))
+    got = rec.record_bandpass(smp).toPandas().sort_values("sample_idx")
+    np.testing.assert_array_equal(got["filtered"].to_numpy(), dsp.filtfilt_rows(x[None, :])[0])
+
+
+def test_median_of_continuous_values(spark):
+    rng = np.random.default_rng(8)
+    sizes = {"a": 60_000, "b": 60_001, "c": 1, "d": 2}
+    values = pd.concat([pd.DataFrame({"k": k, "v": rng.normal(size=n)}) for k, n in sizes.items()])
+    got = {r.k: r["median"] for r in exact_median(spark.createDataFrame(values), ["k"], "v").collect()}
+    assert got == values.groupby("k")["v"].median().to_dict()
+
+
+# Marks made up for the test: (record, ann_idx, position, symbol, note).
+MARKS = [("r", 0, 0, "+", "(N\x00"), ("r", 1, 360, "N", None), ("r", 2, 720, "N", None), ("r", 3, 1116, "N", None),
+         ("r", 3, 1116, "N", None), ("r", 4, 1200, "+", "(N"), ("r", 5, 1440, "V", None), ("r", 6, 1800, "+", "(AFIB"),
+         ("r", 7, 1800, "+", "(VT"), ("r", 8, 107_990, "N", None), ("r", 9, 108_350, "N", None),
+         ("r", 10, 108_746, "N", None), ("r", 11, 108_746, "+", "(N"), ("s", 0, 5, "N", None)]
+
+
+def marks_df(spark):
+    return spark.createDataFrame(MARKS, "record_id string, ann_idx int, sample_idx long, symbol string, aux_note string")
+
+
+def test_rhythm_episodes(spark):
+    got = sorted(tuple(r) for r in rhythm.rhythm_episodes(marks_df(spark)).collect())
+    assert got == [("r", 0, 1800, "(N", 5.0, 4, 48.0),
+                   ("r", 1800, 108_746, "(VT", 106_946 / 360, 2, 60 * 2 / (106_946 / 360)),
+                   ("r", 108_746, 108_746, "(N", 0.0, 1, None)]
+
+
+def test_heart_rate_variability(spark):
+    got = {r.window_start: r for r in rhythm.heart_rate_variability(marks_df(spark)).collect()}
+    assert set(got) == {0, 108_000}
+    for row in got.values():
+        assert row.intervals == 2
+        np.testing.assert_allclose([row.mean_ms, row.sdnn_ms, row.rmssd_ms], [1050.0, 50.0, 100.0])
