@@ -219,8 +219,3 @@ def features_rows(x: np.ndarray) -> np.ndarray:
     blocks = [stats_rows(bands[pos]) for pos in FEATURE_BANDS]
     blocks.append(stats_rows(teager_rows(pad_zero_rows(filtered))))
     return np.concatenate(blocks, axis=1)
-
-
-def pole_radius() -> float:
-    """Largest pole magnitude of the band-pass filter (decay rate of its memory)."""
-    return float(np.abs(np.roots(BANDPASS_A)).max())

@@ -119,7 +119,7 @@ def dedupe_table(spark: SparkSession, table: str, target: str) -> DataFrame:
     written to ``target`` (a fresh folder), and then the catalog points the
     table there in one step: a failure before it leaves the table as it was.
     The old files stay for the owner to remove. Run it while no pipeline
-    appends. Returns the groups with their number of copies.
+    appends, and with a catalog that outlives the session. Returns the groups with their number of copies.
     """
     cols = spark.table(table).columns
     groups = spark.table(table).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
