@@ -125,8 +125,9 @@ def iso_timestamp(ts: Column, zone: str | None = None) -> Column:
 
 
 def parse_iso_local(text: Column, zone: str) -> Column:
-    """Read 'YYYY-MM-DDTHH:MM:SS[.fraction]' as wall-clock time at ``zone``; other text gives null."""
-    ok = text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
-    ntz = F.when(ok, text).try_cast("timestamp_ntz")
+    """Read 'YYYY-MM-DDTHH:MM:SS[.fraction]' as wall-clock time at ``zone``, to the microsecond; other text gives null."""
+    ok = text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?$")
+    micros = F.regexp_replace(text, r"(\.\d{6})\d+$", "$1")
+    ntz = F.when(ok, micros).try_cast("timestamp_ntz")
     instant = F.convert_timezone(F.lit(zone), F.current_timezone(), ntz).cast("timestamp")
     return F.when(ok, instant)
