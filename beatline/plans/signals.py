@@ -80,8 +80,8 @@ def repeated_signals(spark: SparkSession, folder: str) -> DataFrame:
 def late_messages(spark: SparkSession, folder: str, zone: str = "+01:00",
                   lateness_seconds: float = 60.0) -> DataFrame:
     """Messages whose producer time is much older than the broker time."""
-    parsed = messages.parse_messages(topic_log(spark, folder),
-                                     keep=COORDS + [F.col("timestamp").alias("broker_time")])
+    log = topic_log(spark, folder).withColumnRenamed("timestamp", "broker_time")
+    parsed = messages.parse_messages(log, keep=COORDS + ["broker_time"])
     return msg_ops.late_messages(parsed, zone, lateness_seconds)
 
 
