@@ -45,8 +45,8 @@ _NAME = re.compile(rf"\b(?:(?P<given>{'|'.join(n for names in GIVEN.values() for
 _CODES = re.compile("|".join([
     r"(?P<email>(?<![\w.+%-])[\w.+%-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+)",
     r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w))",
-    r"(?P<secret>(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])"
-    r"|(?<=[=:] \")[^\s\"]{12,128}(?=\")|(?<![0-9A-Za-z])(?:AKIA|ghp_|sk-)[0-9A-Za-z_-]{16,64})",
+    r"(?P<secret>(?<![0-9A-Za-z])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])"
+    r"|(?<=[=:] \")[^\s\"]{12,}(?=\")|(?<![0-9A-Za-z])(?:AKIA|ghp_|sk-)[0-9A-Za-z_-]{16,})",
     r"(?P<account>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w))",
     r"(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]))",
     r"(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",

@@ -101,6 +101,15 @@ def test_personal_data_gets_distinct_lasting_surrogates(spark):
     assert rows[3].text is None and rows[4].text == "nothing here"
 
 
+def test_secrets_of_any_length_are_replaced_to_their_end():
+    # Made-up secrets.
+    tail = "Zq7" * 60
+    for secret in (f"sk-{tail}", f"ghp_{tail}", f"AKIA{tail}", "0a9F" * 50, f'token: "eyJ.{tail}.{tail}"'):
+        text, n = pii.pseudonymise(f"before {secret} after", "key")
+        assert n == 1 and len(text) == len(secret) + 13
+        assert "Zq7Zq7" not in text and "0a9F0a9F" not in text
+
+
 def test_urls_follow_the_longest_rule(spark):
     pages = spark.createDataFrame([(1, "http://WWW.example.com/en/1"), (2, "https://a.example.com/en/1?x=1"),
                                    (3, "http://x.net/es/"), (4, None), (5, "http://x.org/a"), (6, "x.com/")],
