@@ -4,8 +4,9 @@ Vectors are dealt to overlapping shards around k-means centres. Each shard
 builds a flat neighbour graph with robust pruning; the adjacency lists of a
 vector are united over its shards. A greedy search from the shard's medoids
 finds each vector's surroundings and expands as long as it meets neighbours
-within range. Links are verified in double precision, and recall is audited
-against brute force.
+within range. Crowded shards are compared in pairs of blocks instead, each pair
+by a task of its own. Links are verified in double precision and added up block
+by block, and recall is audited against brute force.
 """
 
 from __future__ import annotations
@@ -91,17 +92,18 @@ def medoids(x: np.ndarray, count: int = 16) -> np.ndarray:
 
 
 def range_search(x: np.ndarray, source: np.ndarray, target: np.ndarray, least: float, beam: int = 48,
-                 step: int = 16) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, node) with cosine of at least ``least``, all nodes being queries.
+                 step: int = 16, many: int = 256) -> np.ndarray:
+    """Matrix of the pairs of nodes found to have a cosine of at least ``least``.
 
     From the medoids, the search expands the best nodes seen: ``beam`` of them
-    in any case, and beyond that all that lie within range.
+    in any case, and beyond that all that lie within range. A node with more
+    than ``many`` expanded is compared with all others, which costs less.
     """
     n = len(x)
     order = np.argsort(source, kind="stable")
     target = target[order]
     begin = np.searchsorted(source[order], np.arange(n + 1))
-    entries, found = medoids(x), []
+    entries, found = medoids(x), np.zeros((n, n), bool)
     for a in range(0, n, 256):
         own = np.arange(a, min(a + 256, n))
         seen = np.full((len(own), n), -np.inf, np.float32)
@@ -109,6 +111,10 @@ def range_search(x: np.ndarray, source: np.ndarray, target: np.ndarray, least: f
         waiting = seen.copy()
         expanded = np.zeros(len(own), int)
         while True:
+            crowd = np.flatnonzero(expanded > many)
+            if len(crowd):
+                seen[crowd] = x[own[crowd]] @ x.T
+                waiting[crowd], expanded[crowd] = -np.inf, 0
             best = np.argpartition(-waiting, min(step, n) - 1, 1)[:, :step]
             score = np.take_along_axis(waiting, best, 1)
             go = np.isfinite(score) & ((score >= least) | (expanded < beam)[:, None])
@@ -127,17 +133,60 @@ def range_search(x: np.ndarray, source: np.ndarray, target: np.ndarray, least: f
             near = np.einsum("ij,ij->i", x[own[row]], x[node])
             seen[row, node] = near
             waiting[row, node] = near
-        row, node = np.nonzero(seen >= least)
-        found.append(np.c_[own[row], node][own[row] != node])
-    pairs = np.concatenate(found) if found else np.zeros((0, 2), int)
-    return pairs[:, 0], pairs[:, 1]
+        found[own] = seen >= least
+    return found | found.T
 
 
-def _link_shards(members: DataFrame, width: int, least: float) -> DataFrame:
-    """(id, links, root) per member of each shard: linked copies and the least id of its group there.
+def join_groups(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root``, the first node of each node's group, after the groups of each a and b are joined."""
+    while True:
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        if (low == high).all():
+            return root
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
+
+
+class Tally:
+    """Links and groups of a shard's members, added up block by block; no pair is kept."""
+
+    def __init__(self, members: pd.DataFrame, width: int, least: float) -> None:
+        self.ids, self.least = members["id"].to_numpy(), least
+        self.copies = members["copies"].to_numpy(np.float64)
+        self.exact = unit(members["vector"], width, np.float64)
+        shards = np.stack(members["shards"])
+        row, column = np.nonzero(shards < members["shard"].iloc[0])
+        names, place = np.unique(shards[row, column], return_inverse=True)
+        self.earlier = np.zeros((len(members), len(names)), np.float32)
+        self.earlier[row, place] = 1
+        self.links, self.root = np.zeros(len(members)), np.arange(len(members))
+
+    def add(self, own: np.ndarray, others: np.ndarray, near: np.ndarray | bool = True) -> None:
+        """Add the links between ``own`` and later members among ``others``, where ``near`` allows them."""
+        linked = near & (self.exact[own] @ self.exact[others].T >= self.least) & (others > own[:, None])
+        met = np.flatnonzero(linked.any(0))
+        others, linked = others[met], linked[:, met]
+        row, column = np.nonzero(linked)
+        groups = np.zeros((len(own), len(self.ids)), bool)
+        groups[row, self.root[others[column]]] = True
+        row, group = np.nonzero(groups)
+        self.root = join_groups(self.root, own[row], group)
+        first = (linked & (self.earlier[own] @ self.earlier[others].T == 0)).astype(np.float64)
+        self.links[own] += first @ self.copies[others]
+        self.links[others] += self.copies[own] @ first
+
+    def result(self) -> pd.DataFrame:
+        return pd.DataFrame({"id": self.ids, "links": self.links.astype(np.int64), "root": self.ids[self.root]})
+
+
+def _link_shards(members: DataFrame, width: int, least: float, searched: int, block: int) -> DataFrame:
+    """(id, links, root) of the members of each shard: linked copies and a member of the same group there.
 
     ``members`` is (shard, shards, id, copies, vector). A pair that several
-    shards hold is counted in the first of them only.
+    shards hold is counted in the first of them only. Shards of more than
+    ``searched`` members are compared in blocks of about ``block``, and have a
+    row for each comparison that a member takes part in.
     """
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("id", ignore_index=True)
@@ -154,32 +203,33 @@ def _link_shards(members: DataFrame, width: int, least: float) -> DataFrame:
         source, to = np.repeat(np.arange(len(ids)), [len(t) for t in lists]), np.concatenate(lists)
         at = np.minimum(np.searchsorted(ids, to), len(ids) - 1)
         here = ids[at] == to
-        a, b = range_search(x, source[here], at[here], least - SLACK)
-        a, b = np.divmod(np.unique(np.r_[a * len(ids) + b, b * len(ids) + a]), len(ids))
-        exact = unit(shard["vector"], width, np.float64)
-        sure = np.concatenate([np.einsum("ij,ij->i", exact[a[i:i + 65536]], exact[b[i:i + 65536]]) >= least
-                               for i in range(0, len(a), 65536)] or [np.zeros(0, bool)])
-        a, b = a[sure], b[sure]
-        shards, own = np.stack(shard["shards"]), shard["shard"].iloc[0]
-        earlier = np.zeros(len(a), bool)
-        for i in range(shards.shape[1]):
-            for j in range(shards.shape[1]):
-                earlier |= (shards[a, i] == shards[b, j]) & (shards[a, i] < own)
-        links = np.bincount(a[~earlier], shard["copies"].to_numpy()[b[~earlier]], len(ids)).astype(np.int64)
-        root = np.arange(len(ids))
-        while True:
-            least_root = root.copy()
-            np.minimum.at(least_root, a, root[b])
-            least_root = least_root[least_root]
-            if (least_root == root).all():
-                break
-            root = least_root
-        return pd.DataFrame({"id": ids, "links": links, "root": ids[root]})
-
+        near = range_search(x, source[here], at[here], least - SLACK)
+        tally = Tally(shard, width, least)
+        for i in range(0, len(ids), 256):
+            tally.add(np.arange(i, min(i + 256, len(ids))), np.arange(i, len(ids)), near[i:i + 256, i:])
+        return tally.result()
+
+    def compare(blocks: pd.DataFrame) -> pd.DataFrame:
+        blocks = blocks.sort_values(["block", "id"], ignore_index=True)
+        one, two = blocks["one"].iloc[0], blocks["two"].iloc[0]
+        tally, end = Tally(blocks, width, least), int((blocks["block"] == one).sum())
+        for i in range(0, end, 256):
+            tally.add(np.arange(i, min(i + 256, end)), np.arange(i if one == two else end, len(blocks)))
+        return tally.result()
+
+    sizes = members.groupBy("shard").agg(F.count(F.lit(1)).alias("size"))
+    sized = members.join(F.broadcast(sizes), "shard")
+    crowded = sized.where(F.col("size") > searched).withColumn("blocks", F.ceil(F.col("size") / block).cast("int"))
+    crowded = crowded.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+        F.least("block", other).alias("one"), F.greatest("block", other).alias("two")))
+    compared = (crowded.select("shard", "shards", "id", "copies", "vector", "block", F.inline(pairs))
+                .groupBy("shard", "one", "two").applyInPandas(compare, "id long, links long, root long"))
+    members = sized.where(F.col("size") <= searched).drop("size")
     graph = (members.groupBy("shard").applyInPandas(build, "id long, to array<long>")
              .groupBy(F.col("id").alias("_id")).agg(F.array_distinct(F.flatten(F.collect_list("to"))).alias("to")))
     return (members.join(graph, F.col("id") == F.col("_id"), "left").drop("_id")
-            .groupBy("shard").applyInPandas(search, "id long, links long, root long"))
+            .groupBy("shard").applyInPandas(search, "id long, links long, root long").unionByName(compared))
 
 
 def audit_recall(vectors: DataFrame, links: DataFrame, width: int, least: float, queries: int = 500) -> float:
@@ -204,7 +254,8 @@ def audit_recall(vectors: DataFrame, links: DataFrame, width: int, least: float,
 
 
 def link_vectors(embeddings: DataFrame, least: float = 0.95, shard_size: int = 1_500, overlap: int = 3,
-                 sample_size: int = 20_000, least_recall: float = 0.95) -> DataFrame:
+                 sample_size: int = 20_000, least_recall: float = 0.95, searched: int = 8_000,
+                 block: int = 4_000) -> DataFrame:
     """(vec_id, n_links, component_id, kept) per row of ``embeddings`` (vec_id, embedding).
 
     Vectors link at a cosine of at least ``least``. ``n_links`` counts the
@@ -213,7 +264,9 @@ def link_vectors(embeddings: DataFrame, least: float = 0.95, shard_size: int = 1
     null, zero or hold null or non-finite components link with nothing; exact
     copies are searched once. The centres are fitted to ``sample_size``
     vectors; all are indexed. While the audit finds less than ``least_recall``,
-    vectors are dealt to twice as many shards. Other columns are not read; an
+    vectors are dealt to twice as many shards, until comparing all with all
+    costs no more; then that is done. Shards of more than ``searched`` vectors
+    are compared in blocks of about ``block``. Other columns are not read; an
     empty table gives no rows.
     """
     usable = embeddings.where(is_usable(F.col("embedding")) & F.col("vec_id").isNotNull())
@@ -235,11 +288,13 @@ def link_vectors(embeddings: DataFrame, least: float = 0.95, shard_size: int = 1
 
         dealt = vectors.mapInPandas(deal, f"shards array<int>, id long, copies long, {vectors.select('vector').schema.simpleString()[7:-1].replace(':', ' ', 1)}")
         members = stored(dealt.select(F.explode("shards").alias("shard"), "shards", "id", "copies", "vector"), "shards")
-        found = stored(_link_shards(members, width, least), "vector-links")
+        found = stored(_link_shards(members, width, least, searched, block), "vector-links")
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
         if shards == k or audit_recall(vectors, links, width, least) >= least_recall:
             break
         overlap *= 2
+        if overlap * overlap >= k:  # k shards of overlap / k of all vectors each: as many pairs as there are
+            k, middle, searched = 1, middle[:1], 0
     groups = connected_components(found.select(F.col("id").alias("src"), F.col("root").alias("dst")))
     by_vector = (vectors.join(links, "id").join(groups, F.col("id") == F.col("node"), "left")
                  .select(F.col("vector").alias("_vector"), (F.col("links") + F.col("copies") - 1).alias("n_links"),

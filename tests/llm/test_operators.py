@@ -131,6 +131,22 @@ def test_vector_links_equal_brute_force(spark):
     assert [r.n_links for r in got.orderBy("vec_id").collect()] == want
 
 
+def test_links_of_a_large_group_are_all_counted(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(600, 16))
+    x[:300] = x[0] / np.linalg.norm(x[0]) + 0.055 * x[:300]
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    group = np.arange(len(x))
+    for _ in x:
+        group = np.where(near, group, len(x)).min(1)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    for sizes in ({"shard_size": 20}, {"shard_size": 300, "searched": 100, "block": 70}):
+        rows = vectors.link_vectors(table, **sizes).orderBy("vec_id").collect()
+        assert [r.n_links for r in rows] == (near.sum(1) - 1).tolist()
+        assert [r.component_id for r in rows] == group.tolist()
+
+
 def test_toxic_words_are_learnt_and_located():
     rng = random.Random(1)
     # Made-up language in which words that begin with "zorg" are toxic.
