@@ -290,7 +290,7 @@ def link_vectors(embeddings: DataFrame, least: float = 0.95, shard_size: int = 1
         members = stored(dealt.select(F.explode("shards").alias("shard"), "shards", "id", "copies", "vector"), "shards")
         found = stored(_link_shards(members, width, least, searched, block), "vector-links")
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
-        if shards == k or audit_recall(vectors, links, width, least) >= least_recall:
+        if (k == 1 and searched == 0) or audit_recall(vectors, links, width, least) >= least_recall:
             break
         overlap *= 2
         if overlap * overlap >= k:  # k shards of overlap / k of all vectors each: as many pairs as there are

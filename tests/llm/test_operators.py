@@ -147,6 +147,14 @@ def test_links_of_a_large_group_are_all_counted(spark):
         assert [r.component_id for r in rows] == group.tolist()
 
 
+def test_vectors_are_compared_directly_if_the_search_loses_links(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(vectors, "audit_recall", lambda *_: asked.append(1) or 0.0)
+    table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    assert [r.n_links for r in vectors.link_vectors(table).orderBy("vec_id").collect()] == [1, 1, 0]
+    assert asked == [1]
+
+
 def test_toxic_words_are_learnt_and_located():
     rng = random.Random(1)
     # Made-up language in which words that begin with "zorg" are toxic.
