@@ -42,6 +42,10 @@ TEMPLATES = [
 #: Names of files that speak for their whole directory.
 LICENCE_FILE = r"(?i)^(un)?licen[sc]e|^copying|^notice"
 
+#: Those among them that hold a licence even if no template matches; program files do not.
+HOLDS_LICENCE = (r"(?i)^((un)?licen[sc]es?|copying)(?![a-z])(?!.*\.(c|cc|cpp|cs|css|go|h|hpp|java|js|json|jsx|kt|php|py|rb"
+                 r"|rs|sh|sql|swift|ts|tsx|xml|ya?ml)$)")
+
 _TERM = re.compile(r"[a-z0-9]+")
 
 
@@ -112,7 +116,8 @@ def scan(files: DataFrame, least: float = 0.7) -> DataFrame:
 
     ``found`` is "own" for a file with a matching notice, "inherited" where the
     nearest licence file above decides, and null without either. Of several
-    licence files in a directory the best match speaks for it. Null texts
+    licence files in a directory the best match speaks for it; if none matches,
+    the licence below is unknown, so null, whatever lies further up. Null texts
     count as empty, files without a path inherit nothing. Other columns are
     not read; an empty table gives no rows.
     """
@@ -128,7 +133,8 @@ def scan(files: DataFrame, least: float = 0.7) -> DataFrame:
 
     own = stored(texts.mapInPandas(run, "doc_id long, path string, own string, cosine double")
                  .withColumn("directory", _directory(F.col("path"))), "licence-notices")
-    speaks = own.where(F.col("own").isNotNull() & F.regexp_replace("path", "(?s)^.*/", "").rlike(LICENCE_FILE))
+    name = F.regexp_replace("path", "(?s)^.*/", "")
+    speaks = own.where(F.col("own").isNotNull() & name.rlike(LICENCE_FILE) | name.rlike(HOLDS_LICENCE))
     licensed = speaks.groupBy(F.col("directory").alias("above")).agg(F.max_by("own", F.struct("cosine", "own")).alias("licence"))
 
     parts = F.split("directory", "/")

@@ -175,3 +175,12 @@ def test_licences_are_matched_and_inherited(spark):
         "doc_id long, path string, text string")
     rows = {r.doc_id: (r.licence, r.found) for r in licences.scan(files).collect()}
     assert rows == {1: ("MIT", "own"), 2: ("MIT", "inherited"), 3: (None, None), 4: ("Apache-2.0", "own")}
+
+
+def test_an_unknown_licence_nearby_hides_those_further_up(spark):
+    files = spark.createDataFrame([
+        (1, "LICENSE", "Released under the MIT License."), (2, "vendor/x/LICENSE", "Some other terms."),
+        (3, "vendor/x/src/a.c", "int a;"), (4, "lib/license_check.py", "print()"), (5, "lib/NOTICE", "Thanks to all."),
+        (6, "lib/b.py", "print()")], "doc_id long, path string, text string")
+    rows = {r.doc_id: r.licence for r in licences.scan(files).collect()}
+    assert rows == {1: "MIT", 2: None, 3: None, 4: "MIT", 5: "MIT", 6: "MIT"}
