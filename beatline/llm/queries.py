@@ -8,7 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.llm import chat, exact, packing, pieces, pii, simhash, toxicity, urls, vectors
+from beatline.llm import (chat, exact, packing, phrases, pieces, pii, quality, ranking, simhash, toxicity, urls,
+                          vectors)
 from beatline.sources.tables import read_table
 
 
@@ -80,3 +81,20 @@ def best_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     coded = pieces.encode(read_table(spark, folder, "documents"), n=3)
     return coded.select("doc_id", F.size("ids").alias("n_pieces"),
                         F.crc32(F.to_json("ids").cast("binary")).alias("ids_crc32"), "scores")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of up to five words that exceed chance most."""
+    return phrases.mine(read_table(spark, folder, "documents"), threshold=100, longest=5, top=2_000)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of good quality, learnt from labels outside a held-out fifth."""
+    judged = quality.score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"),
+                                     metadata=["n_chars"])
+    return judged.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), top=10)
