@@ -15,34 +15,31 @@ def decode_payload(value: Column) -> Column:
     return value.cast("string")
 
 
-def _as_written(text: Column, field: str) -> Column:
-    """How a field's value begins in the JSON text: a quote, a whole number, or another character."""
-    return F.regexp_extract(text, rf'(?<!\\)"{field}"\s*:\s*("|-?[0-9][-+.0-9eE]*|.)', 1)
+def _number_as_written(value: Column, text: Column, field: str) -> Column:
+    """A field's value, in the spelling of the JSON text if it is a number with a fraction or exponent there."""
+    written = F.regexp_extract(text, rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][-+.0-9eE]*)', 1)
+    return F.when(value.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$") & (written != ""), written).otherwise(value)
 
 
 def parse_message(text: Column) -> Column:
     """Permissive parse with the fixed schema: a struct of timestamp, label, ecg_signal.
 
-    A field that is missing or of another type is null; a numeric label becomes
-    its text as written. Input that is not exactly one JSON object gives null.
+    A missing field and a signal that is no array of numbers are null. A
+    timestamp or label of another type than text becomes its JSON text. Input
+    that is not exactly one JSON object gives null.
     """
     found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(MESSAGE_SCHEMA),
                         {"allowSingleQuotes": "false"})
 
-    def checked(objects: Column) -> Column:
+    def single(objects: Column) -> Column:
         message = F.get(objects, F.lit(0))
-        # The parser turns any value into text, so only texts that may stem from another type are looked up.
-        stamp, label = message["timestamp"], message["label"]
-        stamp = F.when(stamp.rlike(r"^\d{4}-\d\d-\d\dT") | (_as_written(text, "timestamp") == '"'), stamp)
-        written = _as_written(text, "label")
-        label = (F.when(~label.rlike(r"^(true|false)$|^[\[{]|^-?[0-9]") | (written == '"'), label)
-                 .when(written.rlike("^-?[0-9]"), written))
-        return F.when((F.size(objects) == 1) & message.isNotNull(),
-                      F.struct(stamp.alias("timestamp"), label.alias("label"),
-                               message["ecg_signal"].alias("ecg_signal")))
+        return F.when((F.size(objects) == 1) & message.isNotNull(), F.struct(
+            _number_as_written(message["timestamp"], text, "timestamp").alias("timestamp"),
+            _number_as_written(message["label"], text, "label").alias("label"),
+            message["ecg_signal"].alias("ecg_signal")))
 
     # As the argument of a function over arrays, the parsed payload is computed once and used many times.
-    return F.get(F.transform(F.array(found), checked), F.lit(0))
+    return F.get(F.transform(F.array(found), single), F.lit(0))
 
 
 def parse_messages(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -77,8 +74,19 @@ def reject_reason(value: Column, message: Column, min_len: int = MIN_SIGNAL_LEN)
     )
 
 
+def parse_with_reason(log: DataFrame, keep: list[str], min_len: int = MIN_SIGNAL_LEN) -> DataFrame:
+    """(keep..., timestamp, label, ecg_signal, reason) from one parse; ``reason`` is null for rows that yield features."""
+    def judged(message: Column) -> Column:
+        return F.struct(message.alias("message"), reject_reason(F.col("value"), message, min_len).alias("reason"))
+
+    # Inside the array function the message is parsed once, whatever the optimizer makes of the columns around it.
+    msg = F.transform(F.array(parse_message(decode_payload(F.col("value")))), judged)
+    rows = log.select(*keep, F.inline(msg))
+    return rows.select(*keep, "message.timestamp", "message.label", "message.ecg_signal", "reason")
+
+
 def with_reject_reason(log: DataFrame, min_len: int = MIN_SIGNAL_LEN) -> DataFrame:
-    """Parsed log rows with a ``reason`` column (null for rows that yield features)."""
+    """Log rows with a ``reason`` column (null for rows that yield features)."""
     msg = parse_message(decode_payload(F.col("value")))
     return (log.withColumn("_msg", msg)
             .withColumn("reason", reject_reason(F.col("value"), F.col("_msg"), min_len))

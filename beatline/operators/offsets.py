@@ -154,6 +154,17 @@ def offsets_for_time(log: DataFrame, topic: str, at) -> DataFrame:
             .select("topic", "partition", F.coalesce("_first", "_end").alias("offset")))
 
 
+def schedule_bounds(log: DataFrame, topic: str, interval_seconds: int) -> DataFrame:
+    """Where scheduled runs have to stop: (partition, run, first_offset, end_offset) of the messages new to each run.
+
+    Run n happens n intervals after 1970 (UTC). A message is new to the first
+    run after its broker time; (partition, run) pairs without new messages have no row.
+    """
+    run = F.floor(F.unix_micros("timestamp") / F.lit(interval_seconds * 1_000_000)) + 1
+    return (log.where(F.col("topic") == topic).groupBy("partition", run.alias("run"))
+            .agg(F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("end_offset")))
+
+
 def offset_gaps(log: DataFrame, bucket: int = 1 << 20) -> DataFrame:
     """Maximal runs of missing offsets inside each topic partition.
 

@@ -2,11 +2,11 @@
 
 A run is one batch. It reads the pipeline's cursor, fixes each partition's
 offset range once, records that plan, writes every sink for the batch, and
-only then saves the cursor. Every sink, the feature table included, replaces
-only the batch's own files, so a replay of a batch adds nothing. When a run
-finds a planned batch whose cursor was never saved, it finishes that batch
-first, with the same ranges. While one run of a pipeline works, others leave
-the messages to it.
+only then saves the cursor. A batch's rows appear in each sink in one step and
+at most once, so repeating a batch adds nothing. When a run finds a planned
+batch whose cursor was never saved, it finishes that batch first, with the same
+ranges. While one run of a pipeline works, others leave the messages to it; if
+it is killed, the next run takes over after a minute.
 
 A ``Workspace`` names the archive, table and state that runs share. Scheduled
 runs pass the same one each time; without one, a job makes a fresh workspace.
@@ -14,6 +14,7 @@ runs pass the same one each time; without one, a job makes a fresh workspace.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -21,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions import features, messages
-from beatline.operators.offsets import next_offsets, partition_bounds, positions_of
+from beatline.operators.joins import sized_broadcast
+from beatline.operators.offsets import partition_bounds, schedule_bounds
 from beatline.plans.signals import widen
 from beatline.schemas import FEATURE_TABLE_SCHEMA, LOG_SCHEMA, MESSAGE_SCHEMA, TOPIC
 from beatline.session import new_run_dir
-from beatline.sinks import outputs
+from beatline.sinks import feature_table, outputs
+from beatline.sinks.files import SharedFiles
 from beatline.sinks.store import PipelineState
 from beatline.sources import log as logsrc
 from beatline.sources.tables import log_cursors, signal_log
@@ -75,7 +78,7 @@ class Workspace:
     def append(self, spark: SparkSession, rows: DataFrame, pipeline: str, batch_id: int) -> None:
         """Put one batch's feature rows into the table, once however often it is repeated."""
         if self.table_format == "parquet":
-            outputs.append_features(spark, rows, self.table, pipeline, batch_id)
+            feature_table.append_features(spark, rows, self.table, pipeline, batch_id)
         else:
             outputs.append_features_iceberg(spark, rows, self.table, pipeline, batch_id)
 
@@ -88,21 +91,26 @@ def new_workspace(spark: SparkSession, kind: str) -> Workspace:
 
 
 def plan_ranges(log: logsrc.FileLog | logsrc.KafkaLog, state: PipelineState, pipeline: str, topic: str,
-                max_per_partition: int | None = None) -> DataFrame:
+                max_per_partition: int | None = None,
+                bounds: dict[int, tuple[int, int]] | None = None) -> dict[int, tuple[int, int]]:
     """Unread offset range per partition: from the cursor (or the earliest offset) to the end.
 
-    Only rows past the cursor are read to find the ends. With
+    Only rows past the cursor are read to find the ends. ``bounds``, where
+    given, says where each partition starts and where the run has to stop. With
     ``max_per_partition`` the range stops that many offsets after its start.
     Partitions with nothing unread are left out.
     """
-    cursors = positions_of(state.cursors(), pipeline, topic)
-    ends = partition_bounds(log.after(topic, cursors)).collect()
-    ranges = []
-    for part in ends:
-        start = cursors.get(part["partition"], part["start_offset"])
-        end = min(part["end_offset"], start + max_per_partition) if max_per_partition else part["end_offset"]
-        ranges.append((part["partition"], start, end))
-    return state.spark.createDataFrame(ranges, "partition int, start_offset long, end_offset long")
+    cursors = state.positions(pipeline, topic)
+    if bounds is None:
+        bounds = {r["partition"]: (r["start_offset"], r["end_offset"])
+                  for r in partition_bounds(log.after(topic, cursors)).collect()}
+    ranges = {}
+    for partition, (first, end) in bounds.items():
+        start = cursors.get(partition, first)
+        end = min(end, start + max_per_partition) if max_per_partition else end
+        if start < end:
+            ranges[partition] = (start, end)
+    return ranges
 
 
 def feature_batch_rows(parsed: DataFrame) -> DataFrame:
@@ -114,10 +122,8 @@ def feature_batch_rows(parsed: DataFrame) -> DataFrame:
 
 def write_batch(spark: SparkSession, batch: DataFrame, ws: Workspace, pipeline: str, batch_id: int,
                 sinks: tuple[str, ...]) -> None:
-    """Write every sink of one batch; each write replaces only this batch's output."""
-    tagged = messages.with_reject_reason(batch)
-    parsed = messages.parse_messages(tagged, keep=COORDS + ["reason", "value"])
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    """Write every sink of one batch, leaving out those that hold it already."""
+    parsed = messages.parse_with_reason(batch, COORDS + ["value"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if "raw" in sinks:
             outputs.write_raw(parsed, ws.archive, pipeline, batch_id)
@@ -131,12 +137,14 @@ def write_batch(spark: SparkSession, batch: DataFrame, ws: Workspace, pipeline:
 
 def run_ingest(spark: SparkSession, log: DataFrame | logsrc.FileLog | logsrc.KafkaLog, ws: Workspace,
                state: PipelineState, pipeline: str, sinks: tuple[str, ...] = ("raw", "features"),
-               topic: str = TOPIC, max_per_partition: int | None = None, before_cursor_save=None) -> int | None:
+               topic: str = TOPIC, max_per_partition: int | None = None, before_cursor_save=None,
+               bounds: dict[int, tuple[int, int]] | None = None) -> int | None:
     """One run of a pipeline; returns the batch id written.
 
     None means that nothing was unread, or that another run of the pipeline is
     at work. ``before_cursor_save(batch_id)`` is called after the sinks and
-    before the cursor is saved.
+    before the cursor is saved. ``bounds`` (first offset, end) per partition
+    limits what the run reads; by default it reads to the end.
     """
     if isinstance(log, DataFrame):
         log = logsrc.FileLog(log)
@@ -149,22 +157,69 @@ def run_ingest(spark: SparkSession, log: DataFrame | logsrc.FileLog | logsrc.Kaf
         committed = state.last_committed(pipeline)
         if batch_id is None or (committed is not None and committed >= batch_id):
             batch_id = 0 if batch_id is None else batch_id + 1
-            ranges = plan_ranges(log, state, pipeline, topic, max_per_partition)
-            if ranges.isEmpty():
+            ranges = plan_ranges(log, state, pipeline, topic, max_per_partition, bounds)
+            if not ranges:
                 return None
-            state.write_plan(ranges, pipeline, batch_id, topic)
-        ranges = logsrc.ranges_of(state.plan(pipeline, batch_id))
+            state.write_plan(ranges, pipeline, batch_id)
+        ranges = state.plan(pipeline, batch_id)
         write_batch(spark, log.between(topic, ranges).select(*LOG_SCHEMA.names), ws, pipeline, batch_id, sinks)
         if before_cursor_save is not None:
             before_cursor_save(batch_id)
-        reached = positions_of(state.cursors(), pipeline, topic)
+        reached = state.positions(pipeline, topic)
         for partition, (_, end) in ranges.items():
             reached[partition] = max(end, reached.get(partition, end))
-        state.save_cursor(spark.createDataFrame([(topic, p, o) for p, o in reached.items()],
-                                                "topic string, partition int, next_offset long"), pipeline, batch_id)
+        state.save_cursor(reached, pipeline, topic, batch_id)
         return batch_id
 
 
+def run_schedule(spark: SparkSession, log: DataFrame, ws: Workspace, state: PipelineState, pipeline: str,
+                 interval: dt.timedelta, topic: str = TOPIC) -> list[tuple[int, dt.datetime]]:
+    """The runs that a schedule would have made over the log so far; returns (batch id, run time) of each batch.
+
+    Runs happen every ``interval``, counted from 1970 (UTC). Each reads from the
+    saved cursor to the first message that the log received at the run's time
+    or later. One reading of the log's times finds where all runs stop; runs
+    without new messages are passed over.
+    """
+    seconds = int(interval.total_seconds())
+    news = schedule_bounds(log, topic, seconds).collect()  # one row per partition and run
+    first, stop = {}, {}
+    for r in news:
+        first[r.partition] = min(r.first_offset, first.get(r.partition, r.first_offset))
+        stop[r.partition] = max(r.end_offset, stop.get(r.partition, r.end_offset))
+    bounds_of = {}
+    for run in sorted({r.run for r in news}, reverse=True):
+        bounds_of[run] = {p: (first[p], end) for p, end in stop.items()}
+        for r in news:
+            if r.run == run:
+                stop[r.partition] = min(r.first_offset, stop[r.partition])
+    done = []
+    for run, bounds in reversed(bounds_of.items()):
+        at = dt.datetime.fromtimestamp(run * seconds, dt.timezone.utc)
+        while (batch_id := run_ingest(spark, log, ws, state, pipeline, topic=topic, bounds=bounds)) is not None:
+            done.append((batch_id, at))
+    return done
+
+
+def ingested_by_run(spark: SparkSession, ws: Workspace, pipeline: str, runs: DataFrame) -> DataFrame:
+    """What the sinks hold of each run's batches, per partition.
+
+    ``runs`` is (run column, batch_id). Each message has given either a feature
+    row or a reject, and an archived line.
+    """
+    run = next(c for c in runs.columns if c != "batch_id")
+    held = [feature_table.batch_rows(spark, ws.table, pipeline).select(
+        "batch_id", "partition", "offset", F.lit(1).alias("valid"))]
+    folder = f"{ws.rejects}/pipeline={pipeline}"
+    if SharedFiles(spark, ws.root).exists(folder):
+        held.append(spark.read.parquet(folder).select("batch_id", "partition", "offset", F.lit(0).alias("valid")))
+    rows = held[0] if len(held) == 1 else held[0].unionByName(held[1])
+    return (rows.join(sized_broadcast(runs), "batch_id").groupBy(run, "partition")
+            .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+                 F.count(F.lit(1)).alias("messages"), F.sum("valid").alias("features"),
+                 F.sum(1 - F.col("valid")).alias("rejects")))
+
+
 def run_until_caught_up(spark: SparkSession, log: DataFrame, ws: Workspace, state: PipelineState,
                         pipeline: str, sinks: tuple[str, ...], max_per_partition: int,
                         topic: str = TOPIC) -> list[int]:
@@ -188,7 +243,7 @@ def _new_features(spark: SparkSession, ws: Workspace, pipeline: str, batch_id: i
     """What one run added to the table; nothing when it found nothing unread."""
     if batch_id is None:
         return spark.createDataFrame([], FEATURE_TABLE_SCHEMA)
-    return outputs.appended_features(spark, ws.table, pipeline, batch_id).select(*FEATURE_TABLE_SCHEMA.names)
+    return feature_table.appended_features(spark, ws.table, pipeline, batch_id).select(*FEATURE_TABLE_SCHEMA.names)
 
 
 def ingest_raw(spark: SparkSession, folder: str, ws: Workspace | None = None) -> DataFrame:
@@ -217,7 +272,18 @@ def ingest_catch_up(spark: SparkSession, folder: str, max_per_partition: int = 1
     """Capped 'features' runs until nothing is unread; the table's rows from this pipeline, with coordinates."""
     log, ws, state = _setup(spark, folder, "ingest-catch-up", ws)
     run_until_caught_up(spark, log, ws, state, "features", ("features",), max_per_partition)
-    return outputs.appended_features(spark, ws.table, "features")
+    return feature_table.appended_features(spark, ws.table, "features")
+
+
+def ingest_scheduled(spark: SparkSession, folder: str, interval: dt.timedelta = dt.timedelta(days=1),
+                     ws: Workspace | None = None) -> DataFrame:
+    """The combined ingest run on a schedule over one archive, table and cursor; what each run read and wrote."""
+    ws = ws or new_workspace(spark, "ingest-scheduled")
+    ws.ensure_table(spark)
+    state = PipelineState(spark, ws.state)
+    done = run_schedule(spark, signal_log(spark, folder), ws, state, "combined", interval)
+    return ingested_by_run(spark, ws, "combined", spark.createDataFrame(
+        [(at, batch_id) for batch_id, at in done], "run_at timestamp, batch_id long"))
 
 
 def backfill_features(spark: SparkSession, folder: str, topic: str = TOPIC,

@@ -52,7 +52,8 @@ def advance_offsets(spark: SparkSession, folder: str, pipeline: str = "combined"
     batch = off.unread(log, cursors, pipeline, topic, ends)
     merged = off.advance(cursors, batch, pipeline, topic).checkpoint(eager=True)
     state = PipelineState(spark, f"{new_run_dir(spark, 'advance-offsets')}/state", history=cursors)
-    state.save_cursor(merged, pipeline, None)
+    positions = {r.partition: r.next_offset for r in merged.collect()}  # one row per partition of the topic
+    state.save_cursor(positions, pipeline, topic, 0)
     return merged
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatline.plans.ingest import new_workspace
 from beatline.schemas import TOPIC
-from beatline.sinks.outputs import appended_features
+from beatline.sinks.feature_table import appended_features
 from beatline.sources.log import stream_log_files
 from beatline.streaming import ingest as streaming
 

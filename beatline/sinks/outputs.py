@@ -1,25 +1,23 @@
-"""Sinks: raw archive, reject output, feature table and the file-backed log.
+"""Sinks: raw archive, reject output, creation of the feature table, and the file-backed log.
 
-Every pipeline sink writes one sub-folder per (pipeline, batch_id) and
-overwrites only that sub-folder, so replaying a batch replaces its own rows
-and leaves every other batch's files untouched.
+Every pipeline sink holds one sub-folder per (pipeline, batch_id), which appears
+in one step when all its rows are written. So a failed batch adds nothing, and
+neither does a repeated one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from beatline.operators.joins import sized_broadcast
-from beatline.schemas import FEATURE_TABLE_SCHEMA, LOG_COORDINATES, LOG_SCHEMA, MESSAGE_SCHEMA
-from beatline.sinks.store import read_or_empty
-
-# What a feature table's own files hold: the table's columns, and the message each row came from.
-FEATURE_FILE_SCHEMA = T.StructType([LOG_SCHEMA[c] for c in LOG_COORDINATES] + FEATURE_TABLE_SCHEMA.fields)
-
+from beatline.schemas import FEATURE_TABLE_SCHEMA, LOG_SCHEMA, MESSAGE_SCHEMA
+from beatline.sinks.files import write_once
 
 def batch_path(root: str, pipeline: str, batch_id) -> str:
     return f"{root.rstrip('/')}/pipeline={pipeline}/batch_id={batch_id}"
@@ -28,7 +26,7 @@ def batch_path(root: str, pipeline: str, batch_id) -> str:
 def write_raw(parsed: DataFrame, root: str, pipeline: str, batch_id) -> str:
     """Archive parsed fields as JSON lines; null fields are left out, an all-null row is {}."""
     path = batch_path(root, pipeline, batch_id)
-    parsed.select("timestamp", "label", "ecg_signal").write.mode("overwrite").json(path)
+    write_once(parsed.sparkSession, path, parsed.select("timestamp", "label", "ecg_signal").write.json)
     return path
 
 
@@ -50,7 +48,8 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 def write_rejects(rejects: DataFrame, root: str, pipeline: str, batch_id) -> str:
     """Rejected messages with coordinates, reason and original bytes."""
     path = batch_path(root, pipeline, batch_id)
-    rejects.select("topic", "partition", "offset", "reason", "value").write.mode("overwrite").parquet(path)
+    write_once(rejects.sparkSession, path,
+               rejects.select("topic", "partition", "offset", "reason", "value").write.parquet)
     return path
 
 
@@ -85,50 +84,6 @@ def table_columns(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    """The folder that holds a file-backed table's data."""
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
-    return details.where(F.col("col_name") == "Location").first()["data_type"]
-
-
-def append_features(spark: SparkSession, rows: DataFrame, table: str, pipeline: str, batch_id) -> None:
-    """Put a batch's feature rows (timestamp, label, feature_0..53) into the table.
-
-    Each batch has its own folder among the table's files, and a write replaces
-    only that folder. So a repeated append of a batch adds nothing, wherever the
-    first one stopped, and a failed one leaves the other rows as they were. The
-    log coordinates (topic, partition, offset) are stored beside the table's
-    columns, null where ``rows`` has none.
-    """
-    stored = [F.col(f.name).cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
-              for f in FEATURE_FILE_SCHEMA]
-    rows.select(*stored).write.mode("overwrite").parquet(f"{table_location(spark, table)}/{pipeline}/{batch_id}")
-    spark.catalog.refreshTable(table)
-
-
-def appended_features(spark: SparkSession, table: str, pipeline: str, batch_id=None) -> DataFrame:
-    """The table's rows that a pipeline (or one batch of it) appended, with their log coordinates."""
-    path = f"{table_location(spark, table)}/{pipeline}" + ("" if batch_id is None else f"/{batch_id}")
-    return read_or_empty(spark, path, FEATURE_FILE_SCHEMA)
-
-
-def dedupe_table(spark: SparkSession, table: str, target: str) -> DataFrame:
-    """Replace the table's content with one copy of each group of equal rows.
-
-    Groups compare all columns, null matching null. The distinct rows are
-    written to ``target`` (a fresh folder), and then the catalog points the
-    table there in one step: a failure before it leaves the table as it was.
-    The old files stay for the owner to remove. Run it while no pipeline
-    appends, and with a catalog that outlives the session. Returns the groups with their number of copies.
-    """
-    cols = spark.table(table).columns
-    groups = spark.table(table).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    groups.write.mode("errorifexists").parquet(target)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
-    spark.catalog.refreshTable(table)
-    return spark.read.parquet(target)
-
-
 def publish_to_log(messages: DataFrame, log_path: str, topic: str, current: DataFrame) -> DataFrame:
     """Append unkeyed messages to a file-backed log, continuing each partition's offsets.
 
@@ -137,7 +92,8 @@ def publish_to_log(messages: DataFrame, log_path: str, topic: str, current: Data
     topic's existing partitions. Messages are numbered inside their slice, and
     slices follow one another from the partition's old end, so there are no
     gaps and no task sorts a partition. The numbered slices are checkpointed
-    first, which fixes the offsets. Returns the appended rows.
+    first, which fixes the offsets. Returns the appended rows with the other
+    columns of ``messages``, which the log does not hold.
     """
     spark = messages.sparkSession
     ends = (current.where(F.col("topic") == topic).groupBy("partition")
@@ -146,7 +102,8 @@ def publish_to_log(messages: DataFrame, log_path: str, topic: str, current: Data
     slots = spark.createDataFrame([(i, p, end) for i, (p, end) in enumerate(ends)],
                                   "_slot int, partition int, _end long")
     in_slice = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    rows = (messages.select("value", F.spark_partition_id().alias("_slice"), in_slice.alias("_row"))
+    others = [c for c in messages.columns if c not in LOG_SCHEMA.names]
+    rows = (messages.select("value", *others, F.spark_partition_id().alias("_slice"), in_slice.alias("_row"))
             .checkpoint(eager=True))
     # One row per task from here on.
     counts = (rows.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
@@ -157,11 +114,29 @@ def publish_to_log(messages: DataFrame, log_path: str, topic: str, current: Data
     placed = rows.join(sized_broadcast(starts), "_slice").select(
         F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"), "partition",
         (F.col("_start") + F.col("_row")).alias("offset"),
-        F.lit(dt.datetime.now(dt.timezone.utc)).alias("timestamp"), F.lit(0).alias("timestampType"))
-    placed.write.mode("append").parquet(log_path)
+        F.lit(dt.datetime.now(dt.timezone.utc)).alias("timestamp"), F.lit(0).alias("timestampType"), *others)
+    placed.select(*LOG_SCHEMA.names).write.mode("append").parquet(log_path)
     return placed
 
 
+def write_files(files: DataFrame, root: str) -> None:
+    """Write each row (path, content) as a file below ``root``, a shared folder; tasks write side by side.
+
+    A path's scheme is left out: file:/data/a.hea becomes <root>/data/a.hea. A repeated task writes the same files again.
+    """
+    target = root if "://" in root else root.removeprefix("file:")
+
+    def write(rows: Iterator[Row]) -> None:
+        shared, base = fs.FileSystem.from_uri(target)
+        for row in rows:
+            path = f"{base}/{re.sub('^[a-z0-9]+:/*', '', row['path']).lstrip('/')}"
+            shared.create_dir(path.rsplit("/", 1)[0])
+            with shared.open_output_stream(path) as out:
+                out.write(row["content"])
+
+    files.select("path", "content").foreachPartition(write)
+
+
 def write_log_kafka(messages: DataFrame, servers: str, topic: str, options: dict | None = None) -> None:
     """Publish unkeyed messages (a ``value`` column) to a Kafka topic with Spark's Kafka sink."""
     writer = (messages.select("value").write.format("kafka")

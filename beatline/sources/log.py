@@ -117,15 +117,30 @@ class FileLog:
 
 @dataclass
 class KafkaLog:
-    """A Kafka topic with a known number of partitions, read by position or by range."""
+    """A Kafka topic read by position or by range.
+
+    The broker is asked for the topic's partitions at every read, so new ones
+    are read from their first message.
+    """
 
     spark: SparkSession
     servers: str
-    partitions: int
     options: dict = field(default_factory=dict)
 
+    def partitions(self, topic: str) -> list[int]:
+        """The topic's present partitions."""
+        kafka = self.spark._jvm.org.apache.kafka
+        settings = {k.removeprefix("kafka."): v for k, v in self.options.items() if k.startswith("kafka.")}
+        settings["bootstrap.servers"] = self.servers
+        raw = kafka.common.serialization.ByteArrayDeserializer()
+        consumer = kafka.clients.consumer.KafkaConsumer(settings, raw, raw)
+        try:
+            return sorted(p.partition() for p in consumer.partitionsFor(topic))
+        finally:
+            consumer.close()
+
     def after(self, topic: str, positions: dict[int, int]) -> DataFrame:
-        start = {p: positions.get(p, -2) for p in range(self.partitions)}
+        start = {p: positions.get(p, -2) for p in self.partitions(topic)}
         return read_log_kafka(self.spark, self.servers, topic, start, options=self.options)
 
     def between(self, topic: str, ranges: dict[int, tuple[int, int]]) -> DataFrame:

@@ -1,17 +1,18 @@
 """Batch ingest runs: cursor advance, empty reruns, interrupted runs, capped catch-up, streams."""
 
+import datetime as dt
+import time
 from unittest.mock import MagicMock
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from beatline.operators.offsets import any_of
 from beatline.plans import ingest, streams
 from beatline.plans.ingest import new_workspace, run_ingest, run_until_caught_up
 from beatline.plans.records import publish
-from beatline.schemas import FEATURE_TABLE_SCHEMA
-from beatline.sinks import outputs
+from beatline.sinks import feature_table, outputs
+from beatline.sinks.files import SharedFiles
 from beatline.sinks.store import PipelineState
 from beatline.sources.log import FileLog, KafkaLog
 from beatline.sources.tables import log_cursors, signal_log
@@ -52,7 +53,7 @@ def test_interrupted_run_is_finished_without_duplicates(spark, folder):
     assert state.last_committed("combined") is None
     while run_ingest(spark, log, ws, state, "combined") is not None:
         pass
-    rows = outputs.appended_features(spark, ws.table, "combined")
+    rows = feature_table.appended_features(spark, ws.table, "combined")
     assert rows.count() == rows.select("topic", "partition", "offset").distinct().count()
     assert spark.table(ws.table).count() == rows.count()
     log2, ws2, state2 = fresh(spark, folder, "t-plain")
@@ -64,10 +65,10 @@ def test_capped_catch_up_equals_one_run(spark, folder):
     log, ws, state = fresh(spark, folder, "t-capped")
     batches = run_until_caught_up(spark, log, ws, state, "features", ("features",), max_per_partition=3)
     assert len(batches) > 1
-    capped = {(r.partition, r.offset) for r in outputs.appended_features(spark, ws.table, "features").collect()}
+    capped = {(r.partition, r.offset) for r in feature_table.appended_features(spark, ws.table, "features").collect()}
     log2, ws2, state2 = fresh(spark, folder, "t-uncapped")
     run_ingest(spark, log2, ws2, state2, "features", sinks=("features",))
-    whole = {(r.partition, r.offset) for r in outputs.appended_features(spark, ws2.table, "features").collect()}
+    whole = {(r.partition, r.offset) for r in feature_table.appended_features(spark, ws2.table, "features").collect()}
     assert capped == whole
 
 
@@ -77,38 +78,6 @@ def test_stream_equals_backfill(spark, folder):
     assert streamed == batch
 
 
-def feature_rows(spark, *labels):
-    """Feature rows made up for the test, one per label."""
-    return spark.createDataFrame([("t", label) + (0.5,) * 54 for label in labels], FEATURE_TABLE_SCHEMA)
-
-
-def test_retried_append_adds_nothing(spark):
-    ws = new_workspace(spark, "t-append")
-    ws.ensure_table(spark)
-    outputs.append_features(spark, feature_rows(spark, "N"), ws.table, "p", 1)
-    outputs.append_features(spark, feature_rows(spark, "N"), ws.table, "p", 1)
-    assert spark.table(ws.table).count() == 1
-    ws.ensure_table(spark)
-    assert spark.table(ws.table).columns == FEATURE_TABLE_SCHEMA.names
-    assert spark.table(ws.table).count() == 1
-
-
-def test_dedupe_switches_once_and_failed_dedupe_changes_nothing(spark):
-    ws = new_workspace(spark, "t-dedupe")
-    ws.ensure_table(spark)
-    outputs.append_features(spark, feature_rows(spark, "N", "N", None, None, "V"), ws.table, "p", 0)
-    taken = f"{ws.root}/taken"
-    spark.range(1).write.parquet(taken)
-    with pytest.raises(AnalysisException):
-        outputs.dedupe_table(spark, ws.table, taken)
-    assert spark.table(ws.table).count() == 5
-    groups = outputs.dedupe_table(spark, ws.table, f"{ws.root}/distinct")
-    assert {(r.label, r.copies) for r in groups.collect()} == {("N", 2), (None, 2), ("V", 1)}
-    assert sorted(str(r.label) for r in spark.table(ws.table).collect()) == ["N", "None", "V"]
-    outputs.append_features(spark, feature_rows(spark, "A"), ws.table, "p", 1)
-    assert spark.table(ws.table).count() == 4
-
-
 def test_overlapping_run_leaves_the_messages_to_the_first(spark, folder):
     log, ws, state = fresh(spark, folder, "t-overlap")
     second = []
@@ -116,20 +85,77 @@ def test_overlapping_run_leaves_the_messages_to_the_first(spark, folder):
                        before_cursor_save=lambda _: second.append(run_ingest(spark, log, ws, state, "combined")))
     assert first == 0 and second == [None]
     assert run_ingest(spark, log, ws, state, "combined") is None
-    rows = outputs.appended_features(spark, ws.table, "combined")
+    rows = feature_table.appended_features(spark, ws.table, "combined")
     assert spark.table(ws.table).count() == rows.select("partition", "offset").distinct().count() > 0
 
 
-def test_claim_of_a_killed_run_lapses(spark):
+def test_claims_are_renewed_and_lapse_when_their_run_is_killed(spark):
     state = PipelineState(spark, new_workspace(spark, "t-claim").state)
-    with state.claim("p") as held:
+    with state.claim("p", lease_seconds=2) as held:
         assert held
-        with state.claim("p") as other:
+        time.sleep(4)
+        with state.claim("p", lease_seconds=2) as other:
             assert not other
-        with state.claim("p", lease_seconds=-60) as later:
-            assert later
-    with state.claim("p") as held:
-        assert held
+    # What a killed run leaves behind: a claim that nobody renews.
+    state.files.write_new(f"{state.path}/claims/p/7", "")
+    with state.claim("p", lease_seconds=2) as early:
+        assert not early
+    time.sleep(3)
+    with state.claim("p", lease_seconds=2) as late:
+        assert late
+
+
+def test_a_late_run_cannot_set_the_cursor_back(spark):
+    state = PipelineState(spark, new_workspace(spark, "t-late").state)
+    state.write_plan({0: (0, 5)}, "p", 0)
+    assert state.save_cursor({0: 5}, "p", "t", 0) and state.save_cursor({0: 9, 1: 2}, "p", "t", 1)
+    state.write_plan({0: (0, 99)}, "p", 0)
+    assert not state.save_cursor({0: 5}, "p", "t", 0)
+    assert state.plan("p", 0) == {0: (0, 5)} and state.positions("p", "t") == {0: 9, 1: 2}
+    assert state.save_cursor({3: 1}, "p", "other", 2) and state.positions("p", "t") == {0: 9, 1: 2}
+    assert state.saved_cursors().count() == 6
+
+
+def test_a_cursor_is_read_from_one_file_after_many_runs(spark, monkeypatch):
+    state = PipelineState(spark, new_workspace(spark, "t-many").state)
+    for batch in range(1, 2_300, 7):
+        state.save_cursor({0: batch}, "p", "t", batch)
+    opened, read = [], SharedFiles.read
+    monkeypatch.setattr(SharedFiles, "read", lambda files, path: opened.append(path) or read(files, path))
+    assert state.positions("p", "t") == {0: 2297} and len(opened) == 1
+
+
+def test_scheduled_runs_read_each_message_once(spark, folder):
+    ws, interval = new_workspace(spark, "t-schedule"), dt.timedelta(days=2)
+    got = ingest.ingest_scheduled(spark, folder, interval, ws).collect()
+    rows = (signal_log(spark, folder).where("topic = 'ecg-signals'")
+            .select("partition", "offset", F.unix_micros("timestamp").alias("at")).collect())
+    valid = {(r.partition, r.offset) for r in ingest.backfill_features(spark, folder).collect()}
+    step, want, cursor = 2 * 86_400_000_000, [], {}
+    first, last = min(r.at for r in rows) // step + 1, max(r.at for r in rows) // step + 1
+    for run in range(first, last + 1):
+        for partition in {r.partition for r in rows}:
+            own = [r for r in rows if r.partition == partition]
+            stop = min([r.offset for r in own if r.at >= run * step], default=max(r.offset for r in own) + 1)
+            read = [r.offset for r in own if cursor.get(partition, 0) <= r.offset < stop]
+            cursor[partition] = max(stop, cursor.get(partition, 0))
+            if read:
+                good = sum((partition, offset) in valid for offset in read)
+                want.append((run * step // 1_000_000, partition, min(read), max(read), len(read), good, len(read) - good))
+    assert last - first >= 2
+    assert sorted((int(r.run_at.timestamp()), *r[1:]) for r in got) == sorted(want)
+    assert outputs.read_raw(spark, f"{ws.archive}/pipeline=combined").count() == len(rows)
+    state = PipelineState(spark, ws.state)
+    assert ingest.run_schedule(spark, signal_log(spark, folder), ws, state, "combined", interval) == []
+
+
+def test_a_batch_is_parsed_once(spark, folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(outputs, "write_raw", lambda parsed, *_: plans.append(
+        parsed._jdf.queryExecution().optimizedPlan().toString()))
+    log, ws, state = fresh(spark, folder, "t-parse")
+    run_ingest(spark, log, ws, state, "raw", sinks=("raw",))
+    assert plans[0].count("from_json") == 1
 
 
 def test_scheduled_runs_share_a_workspace(spark, folder, tmp_path):
@@ -147,7 +173,7 @@ def test_scheduled_runs_share_a_workspace(spark, folder, tmp_path):
     second = ingest.ingest_combined(spark, tables, ws).count()
     assert spark.table(ws.table).count() == first + second
     whole = ingest.backfill_features(spark, tables).select("partition", "offset")
-    rows = outputs.appended_features(spark, ws.table, "combined").select("partition", "offset")
+    rows = feature_table.appended_features(spark, ws.table, "combined").select("partition", "offset")
     assert sorted(whole.collect()) == sorted(rows.collect())
 
 
@@ -171,7 +197,10 @@ def test_offset_ranges_reach_the_scan(spark, folder):
 def test_kafka_reads_start_and_stop_at_the_given_offsets():
     reader = MagicMock()
     reader.format.return_value = reader.option.return_value = reader
-    log = KafkaLog(MagicMock(read=reader), "broker:9092", partitions=2)
+    spark = MagicMock(read=reader)
+    consumer = spark._jvm.org.apache.kafka.clients.consumer.KafkaConsumer.return_value
+    consumer.partitionsFor.return_value = [MagicMock(**{"partition.return_value": p}) for p in (1, 0)]
+    log = KafkaLog(spark, "broker:9092")
     log.after("t", {1: 7})
     log.between("t", {0: (3, 8)})
     options = [call.args for call in reader.option.call_args_list]
@@ -182,6 +211,26 @@ def test_kafka_reads_start_and_stop_at_the_given_offsets():
         ("startingOffsets", '{"t": {"0": 3}}'), ("endingOffsets", '{"t": {"0": 8}}')]
 
 
+def test_new_partitions_are_read_from_their_first_message(spark, folder):
+    log = signal_log(spark, folder).where("topic = 'ecg-signals'")
+    ws = new_workspace(spark, "t-grown")
+    state = PipelineState(spark, ws.state)
+    early = log.where("partition % 2 = 0 and offset % 1000 < 20")
+    assert run_ingest(spark, early, ws, state, "combined") == 0
+    assert run_ingest(spark, log, ws, state, "combined") == 1
+    assert run_ingest(spark, log, ws, state, "combined") is None
+    runs = spark.createDataFrame([(1, 0), (2, 1)], "run int, batch_id long")
+    rows = {(r.run, r.partition): r for r in ingest.ingested_by_run(spark, ws, "combined", runs).collect()}
+    sizes = {r.partition: r for r in log.groupBy("partition").agg(
+        F.count("*").alias("n"), F.min("offset").alias("first"), F.max("offset").alias("last")).collect()}
+    assert {p for run, p in rows if run == 1} == {p for p in sizes if p % 2 == 0}
+    for partition, size in sizes.items():
+        own = [rows[key] for key in [(1, partition), (2, partition)] if key in rows]
+        assert sum(r.messages for r in own) == size.n
+        assert (own[0].first_offset, own[-1].last_offset) == (size.first, size.last)
+        assert all(a.last_offset < b.first_offset for a, b in zip(own, own[1:]))
+
+
 def test_published_messages_continue_the_offsets_without_gaps(spark):
     root = new_workspace(spark, "t-publish").root
     # Messages made up for the test.

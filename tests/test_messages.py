@@ -97,13 +97,17 @@ def test_array_stats_known_answer(spark):
     ("{'label': 'N'}", None),
     ("", None),
     ("1", None),
-    ('{"timestamp": 5, "label": {"a": 1}}', (None, None, None)),
-    ('{"timestamp": [1], "label": true}', (None, None, None)),
+    ('{"timestamp": 5, "label": {"a": 1}}', ("5", '{"a":1}', None)),
+    ('{"timestamp": [1], "label": true}', ("[1]", "true", None)),
+    ('{"timestamp":true,"label":{"a":"V"}}', ("true", '{"a":"V"}', None)),
+    ('{"timestamp":"t","ecg_signal":["a"],"label":"V"}', ("t", "V", None)),
+    ('{"label": null, "ecg_signal": "1"}', (None, None, None)),
+    ('{"timestamp": 1e5, "label": -2.50}', ("1e5", "-2.50", None)),
     ('{"label": 1.50}', (None, "1.50", None)),
     ('{"label": "1.50", "timestamp": "soon"}', ("soon", "1.50", None)),
     ('{"label": "N", "ecg_signal": [NaN, null]}', (None, "N", "odd")),
 ])
-def test_only_one_json_object_with_fields_of_the_right_type_is_parsed(spark, payload, expected):
+def test_one_json_object_is_parsed_permissively(spark, payload, expected):
     """Payloads are made up to be malformed in one way each."""
     df = spark.createDataFrame([(payload.encode(),)], "value binary")
     row = df.select(messages.parse_message(messages.decode_payload(F.col("value"))).alias("m")).first()["m"]
