@@ -33,9 +33,8 @@ MERGED_LIST = "_merged_batches.json"
 
 def table_location(spark: SparkSession, table: str) -> str:
     """The folder that holds a file-backed table's data."""
-    spark.catalog.refreshTable(table)
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
-    return details.where(F.col("col_name") == "Location").first()["data_type"]
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return next(r["data_type"] for r in details if r["col_name"] == "Location")
 
 
 def _first_location(location: str) -> str:
@@ -92,12 +91,12 @@ def append_features(spark: SparkSession, rows: DataFrame, table: str, pipeline:
     files = SharedFiles(spark, location)
     if _holds(files, location, pipeline, batch_id):
         return False
-    known = {"pipeline": F.lit(pipeline), "batch_id": F.lit(batch_id)}
-    known |= {c: F.col(c) for c in rows.columns if c not in known}
+    rows = rows.drop("pipeline", "batch_id").select(F.lit(pipeline).alias("pipeline"), F.lit(batch_id).alias("batch_id"), "*")
+    stored = [f"cast({f.name if f.name in rows.columns else 'null'} as {f.dataType.simpleString()}) as {f.name}"
+              for f in FILE_SCHEMA]
     staging = f"{_first_location(location)}+staging/{uuid.uuid4().hex}"
     try:
-        rows.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in FILE_SCHEMA]
-                    ).write.parquet(staging)
+        rows.selectExpr(*stored).write.parquet(staging)
         with _switching(files, location) as held:
             if not held:
                 raise TimeoutError(f"{table} is being changed by another run")

@@ -17,6 +17,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def _is_taken(error: Py4JJavaError) -> bool:
+    """Whether a file operation failed because the name exists already."""
+    return error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException"
+
+
 class SharedFiles:
     """The file system that holds ``root``."""
 
@@ -57,9 +62,7 @@ class SharedFiles:
         try:
             self._context.rename(self._path(source), self._path(target), self._no_options)
         except Py4JJavaError as error:
-            if not self.exists(target):
-                raise
-            if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+            if not _is_taken(error):
                 raise
             return False
         return True
@@ -106,7 +109,7 @@ class SharedFiles:
         give_up = time.time() + wait_seconds
         own = self._take(folder, lease_seconds)
         while own is None and time.time() < give_up:
-            time.sleep(0.2)
+            time.sleep(0.05)
             own = self._take(folder, lease_seconds)
         if own is None:
             yield False
@@ -135,7 +138,12 @@ class SharedFiles:
         if claims and claims[last] >= time.time() - lease_seconds:
             return None
         own = self._path(f"{folder}/{last + 1}")
-        return own if self._files.createNewFile(own) else None
+        try:
+            return own if self._files.createNewFile(own) else None
+        except Py4JJavaError as error:
+            if not _is_taken(error):
+                raise
+            return None
 
 
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
