@@ -17,6 +17,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from beatline.llm.store import hand_over_few, text_or_empty
 
@@ -48,9 +49,24 @@ def load_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
-    """The ids of a text; the vocabulary's special tokens count where the text spells them."""
-    return encoder.encode_to_numpy(text, allowed_special="all", disallowed_special=()).astype("<u4", copy=False)
+class Encoder:
+    """Ids of texts by a fast encoder, or by the tokenizers library where that one gives up.
+
+    The fast one looks for word ends by backtracking and fails on very long runs of white space.
+    """
+
+    def __init__(self, vocabulary: str) -> None:
+        self.vocabulary, self.fast = vocabulary, load_encoder(vocabulary)
+        self.whole: Tokenizer | None = None
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text; the vocabulary's special tokens count where the text spells them."""
+        try:
+            ids = self.fast.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+        except ValueError:
+            self.whole = self.whole or Tokenizer.from_file(self.vocabulary)
+            ids = np.array(self.whole.encode(text, add_special_tokens=False).ids)
+        return ids.astype("<u4", copy=False)
 
 
 class OpenWindows:
@@ -118,13 +134,13 @@ def pack(docs: DataFrame, vocabulary: str | None = None, length: int = 1024, end
     vocabulary = vocabulary or default_vocabulary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, windows = load_encoder(vocabulary), OpenWindows(length)
+        encoder, windows = Encoder(vocabulary), OpenWindows(length)
         base, new = TaskContext.get().partitionId() << 36, 0
         end = np.array([end_id], "<u4")
         for batch in batches:
             doc, start, size, total, ids = [], [], [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                tokens = np.concatenate([encode(encoder, text.as_py()), end])
+                tokens = np.concatenate([encoder.encode(text.as_py()), end])
                 for a in range(0, len(tokens), length):
                     doc.append(doc_id)
                     start.append(a)

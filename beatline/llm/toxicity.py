@@ -24,7 +24,13 @@ SLOTS = 2**20  # hashed word features; slot 0 stands for "no such feature"
 PREFIXES = range(3, 9)
 SLICE = 4_000_000  # bytes of text per learning step; one longer text is handled alone
 
-#: ASCII letters and digits and all bytes of other characters belong to words.
+#: Spaces and punctuation beyond ASCII: first and last three bytes in UTF-8, and a character's length.
+PUNCTUATION = [(0xC2A000, 0xC2A9FF, 2), (0xC2AB00, 0xC2B4FF, 2), (0xC2B600, 0xC2B9FF, 2), (0xC2BB00, 0xC2BFFF, 2),
+               (0xE28080, 0xE281AF, 3), (0xE38080, 0xE380BF, 3), (0xEFBC81, 0xEFBC8F, 3), (0xEFBC9A, 0xEFBCA0, 3)]
+#: Scripts without spaces between words: Thai and Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = [(0xE0B880, 0xE0BBBF), (0xE18080, 0xE1829F), (0xE19E80, 0xE19FBF), (0xE38180, 0xE383BF), (0xE39080, 0xE9BFBF)]
+
+#: ASCII letters and digits and the bytes of other characters belong to words.
 _IN_WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _KEEP = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
@@ -53,19 +59,43 @@ class Words:
     first: np.ndarray
 
 
+def _find_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, end, and end of the bytes to look at, of each word in UTF-8 bytes.
+
+    Punctuation and spaces of all scripts end a word. In scripts that put no
+    spaces between words each character is one, looked at with the two after it.
+    """
+    inside = _IN_WORD[data]
+    cut = np.zeros(len(data), bool)
+    alone = np.zeros(0, np.int64)
+    lead = np.flatnonzero(data >= 0xC2)
+    if len(lead):
+        code = data[lead].astype(np.int64) << 16 | data[lead + 1].astype(np.int64) << 8 | data[lead + 2]
+        for first, last, size in PUNCTUATION:
+            found = lead[(code >= first) & (code <= last)]
+            for i in range(size):
+                inside[found + i] = False
+        alone = lead[np.any([(code >= first) & (code <= last) for first, last in UNSPACED], axis=0)]
+        cut[alone] = cut[alone + 3] = True
+    before = np.r_[False, inside[:-1]]
+    start = np.flatnonzero(inside & (~before | cut))
+    stops = np.r_[np.flatnonzero(before & ~inside), len(data)]
+    run_end = stops[np.searchsorted(stops, start, "right")]
+    end = np.minimum(run_end, np.r_[start[1:], len(data)])
+    lone = np.zeros(len(data), bool)
+    lone[alone] = True
+    return start, end, np.where(lone[start], np.minimum(start + 9, run_end), end)
+
+
 def read_words(texts: list[bytes]) -> tuple[Words, np.ndarray]:
     """The words of all texts, and where each text starts in their joined bytes."""
     lengths = np.array([len(t) + 1 for t in texts], np.int64)
     begins = np.r_[0, np.cumsum(lengths)]
     data = np.frombuffer(b"\0".join(texts) + b"\0" * 17, np.uint8)
-    inside = _IN_WORD[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    if inside[0]:
-        edges = np.r_[0, edges]
-    start, end = edges[::2], edges[1::2]
+    start, end, seen_end = _find_words(data)
     low = _LOWER[data]
     eight = np.ndarray(len(low) - 7, np.uint64, low, strides=(1,))
-    size = end - start
+    size = seen_end - start
     head = eight[start] & _KEEP[np.minimum(size, 8)]
     tail = eight[start + np.minimum(8, size)] & _KEEP[np.clip(size - 8, 0, 8)]
     shift = np.uint64(64 - 20)
@@ -74,6 +104,12 @@ def read_words(texts: list[bytes]) -> tuple[Words, np.ndarray]:
         mixed = ((head & _KEEP[k]) + np.uint64(k)) * _MIX
         slots[:, i] = np.where(size >= k, (mixed ^ mixed >> np.uint64(29)) * _MIX >> shift, 0)
     mixed = (head * _MIX ^ tail) * _MIX + size.astype(np.uint64)
+    longer, read = np.flatnonzero(size > 16), 16
+    while len(longer):  # the rest of long words, eight bytes at a time
+        rest = eight[start[longer] + read] & _KEEP[np.clip(size[longer] - read, 0, 8)]
+        mixed[longer] = (mixed[longer] ^ mixed[longer] >> np.uint64(29) ^ rest) * _MIX
+        read += 8
+        longer = longer[size[longer] > read]
     slots[:, -1] = (mixed ^ mixed >> np.uint64(29)) * _MIX >> shift
     doc = np.searchsorted(begins, start, "right") - 1
     return Words(start, end, slots, doc, np.r_[True, doc[1:] != doc[:-1]][:len(doc)]), begins

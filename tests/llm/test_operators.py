@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from beatline.llm import (chat, components, exact, licences, packing, pieces, pii, simhash, toxicity, urls,
                           vectors)
@@ -184,3 +185,10 @@ def test_an_unknown_licence_nearby_hides_those_further_up(spark):
         (6, "lib/b.py", "print()")], "doc_id long, path string, text string")
     rows = {r.doc_id: r.licence for r in licences.scan(files).collect()}
     assert rows == {1: "MIT", 2: None, 3: None, 4: "MIT", 5: "MIT", 6: "MIT"}
+
+
+def test_ids_equal_the_tokenizers_library_even_for_long_white_space():
+    encoder = packing.Encoder(packing.default_vocabulary())
+    plain = Tokenizer.from_file(packing.default_vocabulary())
+    for text in ["", "It's 12 löwen\n\n  ok", "a" + " " * 1_000_000 + "b", "\n" * 1_000_000]:
+        assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
