@@ -37,10 +37,59 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+NONE = -(2**50)  # the score of a piece that is not there
+NEVER = 2**62  # the cost of a second choice where there is none
+SHORT = 60  # words of up to so many characters are segmented side by side
+
+
+class Trie:
+    """The pieces as a trie in arrays, walked from many places at once. Node 0 is none, node 1 the root."""
+
+    def __init__(self, pieces: dict[str, tuple[int, int]]) -> None:
+        """``pieces`` gives the score and id of each text."""
+        edges, ends = {}, {}
+        for text, piece in pieces.items():
+            node = 1
+            for c in text:
+                node = edges.setdefault((node, ord(c)), len(edges) + 2)
+            ends[node] = piece
+        self.score = np.full(len(edges) + 2, NONE)
+        self.id = np.zeros(len(edges) + 2, np.int32)
+        self.score[list(ends)], self.id[list(ends)] = np.array(list(ends.values())).T
+        self.shift = np.uint64(64 - len(edges).bit_length() - 2)
+        self.keys = np.full((1 << 64 - int(self.shift)) + 64, -1)
+        self.next = np.zeros(len(self.keys), np.int32)
+        key = np.array([node << 21 | c for node, c in edges])
+        place, value = self._place(key), np.fromiter(edges.values(), np.int32, len(edges))
+        while len(key):  # of keys with one place, all but one move on
+            free = self.keys[place] < 0
+            self.keys[place[free]] = key[free]
+            settled = self.keys[place] == key
+            self.next[place[settled]] = value[settled]
+            key, value, place = key[~settled], value[~settled], place[~settled] + 1
+
+    def _place(self, key: np.ndarray) -> np.ndarray:
+        return (key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def step(self, node: np.ndarray, char: np.ndarray) -> np.ndarray:
+        """The nodes that the characters lead to."""
+        key = node.astype(np.int64) << 21 | char
+        place = self._place(key)
+        out = np.zeros(len(key), np.int32)
+        open_ = np.arange(len(key))
+        while len(open_):
+            held = self.keys[place[open_]]
+            hit = held == key[open_]
+            out[open_[hit]] = self.next[place[open_[hit]]]
+            open_ = open_[~hit & (held >= 0)]
+            place[open_] += 1
+        return out
+
+
 class Lattice:
     """Segmentation over one vocabulary."""
 
-    def __init__(self, path: str, remember: int = 800_000) -> None:
+    def __init__(self, path: str, remember: int = 8_000_000) -> None:
         """Read a model file; a vocabulary of merge ranks gets scores by Zipf's law, -log(rank)."""
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
@@ -62,7 +111,10 @@ class Lattice:
         self.of_byte = {b: i for i, b in self.byte.items()}
         self.byte_score = min(self.score.values()) - SCALE
         self.lowest = -(2**62)
-        self.remember, self.known, self.searched = remember, {}, {}
+        self.longest = max(len(self.text[i]) for i in plain)
+        self.pieces = Trie({self.text[i]: (self.score[i], i) for i in plain})
+        #: Results for words already seen, as long as these have fewer than ``remember`` characters.
+        self.remember, self.held, self.known, self.searched = remember, 0, {}, {}
 
     def arcs(self, word: str) -> list[tuple[int, int, int, tuple[int, ...]]]:
         """The pieces in a word as (start, end, score, ids), by start.
@@ -76,7 +128,7 @@ class Lattice:
                 spelt = tuple([self.of_byte[x] for x in c.encode("utf-8", "replace")])
                 out.append((a, a + 1, self.byte_score * len(spelt), spelt))
             b = a
-            for c in word[a + 1:] + "\0" if node else ():
+            for c in word[a + 1:a + self.longest] + "\0" if node else ():
                 b += 1
                 level, piece = node
                 if piece:
@@ -96,8 +148,8 @@ class Lattice:
                 scores[b], last[b] = s, arc
         return scores, last
 
-    def first(self, word: str) -> tuple[int, tuple[int, ...], int | None]:
-        """The best segmentation (score, ids) of a word, and what its second choice costs, if there is one."""
+    def first(self, word: str) -> tuple[int, tuple[int, ...], int]:
+        """The best segmentation (score, ids) of a word, and what its second choice costs."""
         arcs, size = self.arcs(word), len(word)
         forward, last = self.forward(arcs, size)
         at, path = size, []
@@ -113,7 +165,77 @@ class Lattice:
             if s > second and (a, b) not in used:
                 second = s
         ids = tuple([i for p in reversed(path) for i in p[3]])
-        return forward[-1], ids, forward[-1] - second if second > self.lowest // 2 else None
+        return forward[-1], ids, forward[-1] - second if second > self.lowest // 2 else NEVER
+
+    def learn(self, words: set[str]) -> None:
+        """Segment the words not known yet: short ones side by side, others one by one."""
+        if self.held > self.remember:
+            self.held = 0
+            self.known.clear()
+            self.searched.clear()
+        new = [w for w in words if w not in self.known]
+        self.held += sum(map(len, new))
+        short = sorted([w for w in new if len(w) <= SHORT], key=len)
+        for a in range(0, len(short), 4_000):
+            self._learn_short(short[a:a + 4_000])
+        for word in new:
+            if word not in self.known:
+                self.known[word] = self.first(word)
+
+    def _learn_short(self, words: list[str]) -> None:
+        """As ``first`` for many words at once."""
+        size = np.array([len(w) for w in words])
+        n, width, most = len(words), int(size.max()), min(self.longest, int(size.max()))
+        word, every = np.arange(n), np.arange(width)
+        chars = np.full((width + most, n), 0x1FFFFF)
+        inside = every[:, None] < size
+        joined = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        chars[:width].T[inside.T] = joined
+        # score[k, a]: the piece of k characters at position a of each word.
+        score, ids = np.full((most + 1, width, n), NONE), np.zeros((most + 1, width, n), np.int32)
+        at = np.flatnonzero(inside)
+        node = np.ones(len(at), np.int32)
+        for k in range(1, most + 1):
+            node = self.pieces.step(node, chars.reshape(-1)[at + (k - 1) * n])
+            at, node = at[node > 0], node[node > 0]
+            score[k].reshape(-1)[at], ids[k].reshape(-1)[at] = self.pieces.score[node], self.pieces.id[node]
+        # Characters to be spelt in bytes have ids below zero for now.
+        spelt = inside & (score[1] == NONE)
+        char = chars[:width][spelt]
+        score[1][spelt] = self.byte_score * (1 + (char >= 0x80) + (char >= 0x800) + (char >= 0x10000))
+        ids[1][spelt] = -1 - char
+
+        forward, last = np.full((width + 1, n), NONE), np.zeros((width + 1, n), np.int64)
+        forward[0] = 0
+        for b in range(1, width + 1):
+            lengths = np.arange(min(b, most), 0, -1)  # of equal ways, the one that ends with the longest piece
+            ways = forward[b - lengths] + score[lengths, b - lengths]
+            choice = ways.argmax(0)
+            forward[b], last[b] = ways[choice, word], lengths[choice]
+        after = np.full((width + 1, n), NONE)
+        after[size, word] = 0
+        second = np.full(n, NONE)
+        at, path, used, absent = size.copy(), [], np.zeros(score.shape, bool), np.iinfo(np.int32).max
+        while at.any():
+            k = last[at, word]
+            at = at - k
+            used[k, at, word] = k > 0
+            path.append(np.where(k > 0, ids[k, at, word], absent))
+        for a in range(width - 1, -1, -1):
+            lengths = np.arange(1, min(most, width - a) + 1)
+            ways = score[lengths, a] + after[a + lengths]
+            after[a] = np.maximum(after[a], ways.max(0))
+            second = np.maximum(second, np.where(used[lengths, a], NONE, forward[a] + ways).max(0))
+        best = forward[size, word]
+        cost = np.where(second > NONE // 2, best - second, NEVER)
+        in_order = np.array(path)[::-1].T
+        count = (in_order != absent).sum(1)
+        flat, ends = in_order[in_order != absent].tolist(), np.cumsum(count).tolist()
+        for w, s, c, spell, end, k in zip(words, best.tolist(), cost.tolist(), spelt.any(0).tolist(), ends, count.tolist()):
+            own = flat[end - k:end]
+            if spell:
+                own = [j for i in own for j in ([self.of_byte[x] for x in chr(-1 - i).encode()] if i < 0 else (i,))]
+            self.known[w] = s, tuple(own), c
 
     def best(self, word: str, n: int) -> list[tuple[int, tuple[int, ...]]]:
         """The ``n`` best segmentations (score, ids) of a word, best first."""
@@ -137,28 +259,35 @@ class Lattice:
 
     def segment(self, text: str, n: int) -> list[tuple[int, list[int]]]:
         """The ``n`` best segmentations (score, ids) of a text, best first."""
-        known, words = self.known, _WORDS.findall(" " + text)
-        if len(known) > self.remember:
-            known.clear()
-            self.searched.clear()
-        for word in set(words):
-            if word not in known:
-                known[word] = self.first(word)
-        firsts = [known[w] for w in words]
-        loose = heapq.nsmallest(n - 1, [(f[2], i) for i, f in enumerate(firsts) if f[2] is not None])
+        return self.segment_all([text], n)[0]
+
+    def segment_all(self, texts: list[str], n: int) -> list[list[tuple[int, list[int]]]]:
+        """The ``n`` best segmentations of each text."""
+        words = [_WORDS.findall(" " + text) for text in texts]
+        self.learn(set(chain.from_iterable(words)))
+        return [self._join(own, n) for own in words]
+
+    def _join(self, words: list[str], n: int) -> list[tuple[int, list[int]]]:
+        """The ``n`` best segmentations of a text from those of its words."""
+        scores, parts, costs = map(list, zip(*map(self.known.__getitem__, words)))
+        loose = []
+        while len(loose) < n - 1 and (least := min(costs)) < NEVER:
+            loose.append(costs.index(least))
+            costs[loose[-1]] = NEVER
         ways: list[tuple[int, tuple]] = [(0, ())]
-        for _, i in loose:
+        for i in loose:
             if (words[i], n) not in self.searched:
                 self.searched[words[i], n] = self.best(words[i], n)
             options = self.searched[words[i], n]
             ways = heapq.nsmallest(n, ((loss + options[0][0] - s, (*picks, (i, ids)))
                                        for loss, picks in ways for s, ids in options))
-        score, out = sum([f[0] for f in firsts]), []
+        score, whole, out = sum(scores), list(chain.from_iterable(parts)), []
         for loss, picks in ways:
-            ids = [f[1] for f in firsts]
-            for i, other in picks:
-                ids[i] = other
-            out.append((score - loss, list(chain.from_iterable(ids))))
+            ids = whole[:]
+            for i, other in sorted(picks, reverse=True):
+                start = sum(map(len, parts[:i]))
+                ids[start:start + len(parts[i])] = other
+            out.append((score - loss, ids))
         return out
 
     def decode(self, ids: list[int]) -> str:
@@ -203,7 +332,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, n: int = 3) -> DataFr
             gc.enable()
 
     def coded(lattice: Lattice, part: pa.RecordBatch) -> pa.RecordBatch:
-        ways = [lattice.segment(t.as_py(), n) for t in part.column("text")]
+        ways = lattice.segment_all(part.column("text").to_pylist(), n)
         return pa.RecordBatch.from_arrays([
             part.column("doc_id").cast(pa.int64()),
             pa.array([np.array(w[0][1], np.int32) for w in ways], pa.list_(pa.int32())),
