@@ -25,20 +25,46 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the License"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+                 "License"),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 
+#: Words that tell the members of a licence family apart: a notice must have the same of them as its template.
+DECIDING = {"lesser": r"\blesser\b|\blgpl", "affero": r"\baffero\b|\bagpl", "no commerce": r"\bnon-?commercial|\bby-nc\b",
+            "share alike": r"\bshare-?alike|\bby(-nc)?-sa\b", "no changes": r"\bno-?deriv|\bby(-nc)?-nd\b"}
+
 #: Names of files that speak for their whole directory.
 LICENCE_FILE = r"(?i)^(un)?licen[sc]e|^copying|^notice"
 
@@ -54,6 +80,11 @@ def terms(text: str) -> Counter:
     return Counter(_TERM.findall(text.lower()))
 
 
+def deciding(notice: str) -> frozenset[str]:
+    """Which of the words that tell related licences apart a notice has."""
+    return frozenset(name for name, words in DECIDING.items() if re.search(words, notice, re.IGNORECASE))
+
+
 class Matcher:
     """Cosine of passages to the templates under given inverse document frequencies."""
 
@@ -66,7 +97,9 @@ class Matcher:
         for name, notice in templates or TEMPLATES:
             vector = {t: n * idf[t] for t, n in terms(notice).items()}
             norm = math.sqrt(sum(w * w for w in vector.values()))
-            self.templates.append((name, {t: w / norm for t, w in vector.items()}))
+            version = re.search(r"-(\d+)\.\d+$", name)
+            self.templates.append((name, {t: w / norm for t, w in vector.items()}, deciding(notice),
+                                   version[1] if version else None))
             # A passage that lacks all anchors can't reach the least cosine with what is left.
             left = 1.0
             for t, w in sorted(self.templates[-1][1].items(), key=lambda x: (-x[1], x[0])):
@@ -77,11 +110,16 @@ class Matcher:
         self.anchor = re.compile(rf"(?<![a-z0-9])(?:{'|'.join(sorted(anchors))})(?![a-z0-9])", re.IGNORECASE | re.ASCII)
 
     def cosine(self, passage: str) -> tuple[float, str]:
-        """The best cosine to a template and the template's licence."""
+        """The best cosine to a template and the template's licence.
+
+        Templates whose version or deciding words the passage lacks don't count.
+        """
         vector = {t: n * self.idf.get(t, self.rare) for t, n in terms(passage).items()}
         norm = math.sqrt(sum(w * w for w in vector.values())) or 1.0
-        return max((sum(w * vector.get(t, 0.0) for t, w in template.items()) / norm, name)
-                   for name, template in self.templates)
+        words = deciding(passage)
+        return max(((sum(w * vector.get(t, 0.0) for t, w in template.items()) / norm, name)
+                    for name, template, needed, version in self.templates
+                    if needed == words and (version is None or version in vector)), default=(0.0, ""))
 
     def match(self, text: str) -> tuple[float, str] | None:
         """The best match among the lines and paragraphs of a text, or None below the least cosine."""

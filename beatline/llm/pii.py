@@ -4,7 +4,8 @@ Detected e-mail addresses, phone and card numbers, IP addresses, account and
 social security numbers, secrets and names are replaced by keyed, made-up values
 of the same type, script, gender and format. The same entity gets the same
 surrogate everywhere, two entities never share one, and no surrogate equals an
-entity that occurs in the texts.
+entity that occurs in the texts. Surrogates of given names are made up too, with
+an ending that shows the gender.
 """
 
 from __future__ import annotations
@@ -17,31 +18,42 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatline.llm.store import hand_over_few, stored
 from beatline.operators.joins import sized_broadcast
 
-#: Common given names by script and gender.
+#: Common given names by script and gender; names that are also everyday words or places are left out.
 GIVEN = {
-    ("latin", "f"): ["Anna", "Barbara", "Carmen", "Elena", "Elizabeth", "Emma", "Jennifer", "Julia", "Laura",
-                     "Linda", "Maria", "Mary", "Patricia", "Sarah", "Sophie", "Susan"],
-    ("latin", "m"): ["Carlos", "Daniel", "David", "Hans", "James", "John", "Jose", "Lukas", "Michael", "Paul",
-                     "Peter", "Pierre", "Richard", "Robert", "Thomas", "William"],
+    ("latin", "f"): ["Alice", "Amanda", "Amy", "Andrea", "Angela", "Anna", "Anne", "Barbara", "Brigitte", "Carmen",
+                     "Carol", "Catherine", "Claire", "Cristina", "Deborah", "Elena", "Elizabeth", "Emily", "Emma",
+                     "Hannah", "Helen", "Ingrid", "Isabel", "Jennifer", "Jessica", "Julia", "Karen", "Katharina",
+                     "Laura", "Linda", "Lisa", "Lucía", "Margaret", "Maria", "María", "Marie", "Mary", "Michelle",
+                     "Monika", "Nancy", "Nathalie", "Nicole", "Olivia", "Patricia", "Petra", "Rachel", "Sandra", "Sarah",
+                     "Sofia", "Sophie", "Stephanie", "Susan", "Ursula"],
+    ("latin", "m"): ["Adam", "Alejandro", "Andreas", "Andrew", "Anthony", "Antonio", "Benjamin", "Brian", "Carlos",
+                     "Charles", "Christian", "Christopher", "Daniel", "David", "Diego", "Edward", "Eric", "Fernando",
+                     "François", "George", "Hans", "Henry", "Jacques", "James", "Jan", "Jean", "John", "Jonathan", "Jose",
+                     "José", "Joseph", "Juan", "Jürgen", "Kevin", "Klaus", "Luis", "Lukas", "Manuel", "Martin", "Matthew",
+                     "Michael", "Miguel", "Nicolas", "Oliver", "Patrick", "Paul", "Peter", "Philippe", "Pierre",
+                     "Richard", "Robert", "Ryan", "Stefan", "Steven", "Thomas", "William", "Wolfgang"],
     ("cyrillic", "f"): ["Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"],
     ("cyrillic", "m"): ["Александр", "Алексей", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей"],
 }
-TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora"]
+TITLES = {"Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora"}
+#: What precedes a name of two words when somebody is introduced, in lower case.
+INTRODUCTIONS = ("name is ", "name: ", "signed by ", "written by ", "author: ", "name ist ", "heiße ", "je m'appelle ",
+                 "nom est ", "me llamo ", "nombre es ", "меня зовут ")
 SYLLABLES = {
     "latin": ["bar", "del", "fen", "gor", "hal", "kin", "lor", "mar", "nel", "ros", "sten", "tan", "ver", "wil"],
     "cyrillic": ["бар", "вел", "гор", "дан", "кол", "лан", "мир", "нор", "рос", "сел", "тор", "шин"],
 }
+ENDINGS = {("latin", "f"): "ia", ("latin", "m"): "o", ("cyrillic", "f"): "а", ("cyrillic", "m"): "ий"}
 
-_POOL = {name.lower(): (script, gender) for (script, gender), names in GIVEN.items() for name in names}
-_SURNAME = r"[^\W\d_a-zа-я][^\W\d_]+(?:[-'’][^\W\d_]+)?"
-_NAME = re.compile(rf"\b(?:(?P<given>{'|'.join(n for names in GIVEN.values() for n in names)})"
-                   rf"|(?:{'|'.join(TITLES)})\b\.?) (?P<surname>{_SURNAME})")
+_POOL = {name.lower(): group for group, names in GIVEN.items() for name in names}
+_CAPITAL = r"[^\W\d_a-zа-я][^\W\d_]+"
+_PAIR = re.compile(rf"\b(?P<first>{_CAPITAL}(?:-{_CAPITAL})?)\.? (?=(?P<surname>{_CAPITAL}(?:[-'’][^\W\d_]+)?))")
 _CODES = re.compile("|".join([
     r"(?P<email>(?<![\w.+%-])[\w.+%-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+)",
     r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w))",
@@ -51,7 +63,9 @@ _CODES = re.compile("|".join([
     r"(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]))",
     r"(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
     r"(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}(?!\w)"
-    r"|(?<!\w)\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w))",
+    r"|(?<!\w)\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)"
+    r"|(?<![\w.,:/+-])(?:0[1-9](?:[ .-]\d\d){4}|0[1-9]\d{8}|0\d{2,4}[ /-]\d{5,8}|0\d{2,4} \d{3,4} \d{3,4}"
+    r"|[679]\d\d(?: \d\d){3}|[67]\d\d(?: (?!000)\d{3}){2})(?![\w:]| ?\d))",
 ]))
 _HINT = re.compile(r"[@\d]")
 
@@ -59,20 +73,25 @@ _HINT = re.compile(r"[@\d]")
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the personal data in a text, in order and without overlaps.
 
-    A name met once as "given name surname" or "title surname" is also found
-    where its surname stands alone.
+    A name is two capitalised words of which the first is a common given name
+    or a title, or which follow an introduction such as "my name is". Its parts
+    are then found wherever they stand alone in the text.
     """
     found = [(m.start(), m.end(), m.lastgroup) for m in _CODES.finditer(text)] if _HINT.search(text) else []
-    surnames = set()
-    for m in _NAME.finditer(text):
-        if m["given"]:
-            found.append((*m.span("given"), "given"))
-        surnames.add(m["surname"])
-    if surnames:
-        again = "|".join(map(re.escape, sorted(surnames, key=len, reverse=True)))
-        found += [(*m.span(), "surname") for m in re.finditer(rf"\b(?:{again})\b", text)]
+    names = {}
+    for m in _PAIR.finditer(text):
+        first, surname = m["first"], m["surname"]
+        given = first.lower().split("-")[0] in _POOL
+        introduced = not given and text[max(0, m.start() - 16):m.start()].lower().endswith(INTRODUCTIONS)
+        if given or introduced or first in TITLES:
+            names.setdefault(surname, "surname")
+        if given or introduced and first not in TITLES:
+            names[first] = "given" if given else "surname"
+    if names:
+        again = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
+        found += [(*m.span(), names[m[0]]) for m in re.finditer(rf"\b(?:{again})\b", text)]
     kept, end = [], 0
-    for span in sorted(found):
+    for span in sorted(found, key=lambda span: (span[0], -span[1])):
         if span[0] >= end:
             kept.append(span)
             end = span[1]
@@ -88,24 +107,30 @@ def identity(kind: str, value: str) -> str:
 
 
 def surrogate(kind: str, entity: str, attempt: int, key: str) -> str:
-    """The made-up counterpart of an identity; each attempt gives another one."""
+    """The made-up counterpart of an identity; each attempt gives another one.
+
+    Later attempts are longer, so that a free one exists even if all values of
+    the entity's own length are taken.
+    """
     seed = hmac.new(key.encode(), f"{kind}\n{entity}\n{attempt}".encode(), hashlib.sha256).digest()
     rng = random.Random(seed)
-    if kind == "given":  # a keyed rotation of the pool: names stay distinct and never map to themselves
-        names = GIVEN[_POOL[entity]]
-        turn = 1 + hmac.new(key.encode(), b"given", hashlib.sha256).digest()[0] % (len(names) - 1)
-        return names[([n.lower() for n in names].index(entity) + turn) % len(names)].lower()
+    if kind == "given":
+        script, gender = _POOL[entity.split("-")[0]]
+        return "".join(rng.choice(SYLLABLES[script]) for _ in range(2 + attempt // 4)) + ENDINGS[script, gender]
     if kind == "surname":
         syllables = SYLLABLES["cyrillic" if re.search("[а-яё]", entity) else "latin"]
         return "".join(rng.choice(syllables) for _ in range(3 + attempt // 4))
     if kind == "ip":
-        return ".".join(str(rng.randint(1, 254)) for _ in range(4))
+        return ".".join(str(rng.randint(1, 254)) for _ in range(4 + attempt // 16))
     if kind == "email":
         name = "".join(_like(c, rng) for c in entity.split("@")[0])
         return f"{name}@{''.join(rng.choices('abcdefghijklmnopqrstuvwxyz', k=6))}.example"
     if kind == "secret" and re.fullmatch("[0-9A-Fa-f]+", entity):
         return "".join(rng.choice("0123456789ABCDEF" if entity.isupper() else "0123456789abcdef") for _ in entity)
-    made = "".join(_like(c, rng) for c in entity)
+    longer = "0" * (attempt // 8) if kind in ("card", "ssn", "phone") else ""
+    made = "".join(_like(c, rng) for c in longer + entity)
+    if kind == "phone" and entity.startswith("0"):  # national numbers go on with their trunk prefix
+        made = "0" + made[1:]
     return _with_check_digit(made) if kind == "card" and _luhn(entity) == 0 else made
 
 
@@ -128,12 +153,17 @@ def _with_check_digit(digits: str) -> str:
 
 
 def render(kind: str, value: str, made: str) -> str:
-    """A surrogate in the format of the value it replaces: its punctuation, spacing and case."""
+    """A surrogate in the format of the value it replaces: its punctuation, spacing and case.
+
+    Digits beyond those of the value go before its first one.
+    """
     if kind in ("card", "ssn", "phone", "account"):
         left = list(made)
         fill = str.isdigit if kind != "account" else str.isalnum
         out = [left.pop() if left and fill(c) else c for c in reversed(value)]
         text = "".join(reversed(out))
+        start = next(i for i, c in enumerate(text) if fill(c))
+        text = text[:start] + "".join(left) + text[start:]
         return text.upper() if kind == "account" else text
     if kind in ("given", "surname"):
         return made.upper() if value.isupper() else made[0].upper() + made[1:]
@@ -175,16 +205,19 @@ def further_attempts(entities: DataFrame, key: str) -> DataFrame:
     def make(kind: pd.Series, entity: pd.Series, attempt: pd.Series) -> pd.Series:
         return pd.Series([surrogate(k, e, int(a), key) for k, e, a in zip(kind, entity, attempt)], dtype=object)
 
-    known = stored(entities.where("kind <> 'given'").select("kind", "entity").distinct(), "entities")
+    sort = F.when(F.col("kind").isin("given", "surname"), "name").otherwise(F.col("kind")).alias("sort")
+    known = stored(entities.select("kind", "entity").distinct(), "entities")
+    real = known.select(sort, F.col("entity").alias("made"), F.lit(True).alias("_real")).distinct()
     current = known.withColumn("attempt", F.lit(0))
     while True:
-        current = stored(current.select("kind", "entity", "attempt",
+        current = stored(current.select("kind", "entity", "attempt", sort,
                                         make("kind", "entity", "attempt").alias("made")), "surrogates")
-        first = (current.groupBy("kind", "made").agg(F.min("entity").alias("_owner"), F.count(F.lit(1)).alias("_n"))
-                 .where("_n > 1").select("kind", "made", "_owner"))
-        real = known.select("kind", F.col("entity").alias("made"), F.lit(True).alias("_real"))
-        judged = current.join(first, ["kind", "made"], "left").join(real, ["kind", "made"], "left")
-        taken = F.coalesce("_real", F.lit(False)) | F.coalesce(F.col("_owner") != F.col("entity"), F.lit(False))
+        first = (current.groupBy("sort", "made").agg(F.min(F.struct("entity", "kind")).alias("_owner"),
+                                                     F.count(F.lit(1)).alias("_n"))
+                 .where("_n > 1").select("sort", "made", "_owner"))
+        judged = current.join(first, ["sort", "made"], "left").join(real, ["sort", "made"], "left")
+        taken = (F.coalesce("_real", F.lit(False))
+                 | F.coalesce(F.col("_owner") != F.struct("entity", "kind"), F.lit(False)))
         judged = stored(judged.select("kind", "entity", "attempt", taken.alias("taken")), "judged-surrogates")
         if judged.where("taken").isEmpty():
             return judged.where("attempt > 0").select("kind", "entity", "attempt")
@@ -200,10 +233,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     named = stored(_entities(hand_over_few(docs).select("text")), "named-entities")
     again = sized_broadcast(further_attempts(named, key), 100_000)
-    overrides = (named.distinct().join(again, ["kind", "entity"])
-                 .groupBy(F.col("text_hash").alias("_text_hash"))
+    overrides = (named.distinct().join(again, ["kind", "entity"]).groupBy("text_hash")
                  .agg(F.to_json(F.map_from_entries(F.collect_list(
-                     F.struct(F.concat_ws(":", "kind", "entity"), "attempt")))).alias("_attempts")))
+                     F.struct(F.concat_ws(":", "kind", "entity"), "attempt")))).alias("attempts")))
 
     @F.pandas_udf("text string, n_replaced int")
     def apply(texts: pd.Series, attempts: pd.Series) -> pd.DataFrame:
@@ -211,8 +243,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
                 for t, a in zip(texts, attempts)]
         return pd.DataFrame(rows, columns=["text", "n_replaced"])
 
-    joined = docs.join(sized_broadcast(overrides, 100_000), F.xxhash64("text") == F.col("_text_hash"), "left")
-    done = joined.withColumn("_done", apply(F.col("text"), F.col("_attempts")))
-    keep: list[Column | str] = [F.col("_done.text").alias("text") if c == "text" else c
-                                for c in docs.columns if c != "n_replaced"]
-    return done.select(*keep, F.col("_done.n_replaced").alias("n_replaced"))
+    # The row travels as one column, so that its columns may have any name.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_hash"))
+    joined = rows.join(sized_broadcast(overrides, 100_000), "text_hash", "left")
+    done = joined.select("row", apply(F.col("row.text"), F.col("attempts")).alias("done"))
+    keep = [(F.col("done.text") if c == "text" else F.col("row").getField(c)).alias(c)
+            for c in docs.columns if c != "n_replaced"]
+    return done.select(*keep, "done.n_replaced")
