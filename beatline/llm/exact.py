@@ -114,10 +114,16 @@ def _decide(rows: DataFrame) -> DataFrame:
 
 
 def keep_one_per_text(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns as they were."""
-    meta = docs.metadataColumn("_metadata")
-    gone = find_copies(docs).where("not kept").select(F.col("place.file").alias("_file"),
-                                                      F.col("place.row").alias("_row"))
-    return docs.join(sized_broadcast(gone, 500_000),
-                     (meta["file_path"] == F.col("_file")) & (meta["row_index"] == F.col("_row")),
+    """``docs`` with one row of each group of equal texts, all columns as they were.
+
+    A table that does not come straight from files is first written to the shared folder.
+    """
+    try:
+        meta = docs.metadataColumn("_metadata")
+        docs.select(meta["row_index"])
+    except AnalysisException:
+        docs = stored(docs, "content")
+        meta = docs.metadataColumn("_metadata")
+    gone = sized_broadcast(find_copies(docs).where("not kept").select("place.*"), 500_000)
+    return docs.join(gone, (meta["file_path"] == gone["file"]) & (meta["row_index"] == gone["row"]),
                      "left_anti").select(*docs.columns)
