@@ -74,6 +74,11 @@ def heart_rate_variability(spark: SparkSession, folder: str) -> DataFrame:
     return rhythm.heart_rate_variability(ecg_annotations(spark, folder))
 
 
+def holter_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each recording hour by hour: beats, heart rate, longest interval, ectopic beats, couplets and runs."""
+    return rhythm.hourly_report(ecg_annotations(spark, folder))
+
+
 def lead_select(spark: SparkSession, folder: str, lead: int = 0) -> DataFrame:
     """One lead of every recording as a one-channel sample table."""
     return rec.lead_select(ecg_samples(spark, folder), lead)
@@ -179,3 +184,27 @@ SELECT m.record_id, m.lead, n, mean, sqrt(m2) AS std, mx AS max, mn AS min, medi
        CASE WHEN mx <> mn THEN m4 / (m2 * m2) - 3 END AS kurtosis
 FROM m JOIN c ON c.record_id = m.record_id AND c.lead = m.lead
 """
+
+HOLTER_REPORT_SQL = """
+WITH b AS (
+  SELECT *, sample_idx - lag(sample_idx) OVER w AS gap, row_number() OVER w AS nr,
+         sample_idx - ((sample_idx % 1296000) + 1296000) % 1296000 AS hour_start, symbol IN ('V', 'E') AS v
+  FROM (SELECT DISTINCT ON (record_id, ann_idx) * FROM ecg_annotations)
+  WHERE symbol IN ('N', 'L', 'R', 'A', 'a', 'J', 'S', 'V', 'F', 'e', 'j', 'E', '/', 'f', 'Q')
+  WINDOW w AS (PARTITION BY record_id ORDER BY sample_idx, ann_idx)),
+r AS (
+  SELECT record_id, first(hour_start ORDER BY nr) AS hour_start, count(*) AS n
+  FROM (SELECT *, nr - row_number() OVER (PARTITION BY record_id ORDER BY nr) AS run FROM b WHERE v)
+  GROUP BY record_id, run),
+h AS (
+  SELECT record_id, hour_start, count(*) FILTER (WHERE n = 2) AS couplets, count(*) FILTER (WHERE n > 2) AS runs,
+         max(n) AS longest_run FROM r GROUP BY record_id, hour_start)
+SELECT b.record_id, b.hour_start, count(*) AS beats,
+       CASE WHEN avg(gap) > 0 THEN 21600 / avg(gap) END AS mean_bpm, max(gap) / 360.0 AS longest_interval_s,
+       count(*) FILTER (WHERE v) AS ventricular,
+       count(*) FILTER (WHERE symbol IN ('A', 'a', 'J', 'S')) AS supraventricular,
+       coalesce(any_value(couplets), 0) AS couplets, coalesce(any_value(runs), 0) AS runs,
+       coalesce(any_value(longest_run), 0) AS longest_run
+FROM b LEFT JOIN h ON h.record_id = b.record_id AND h.hour_start = b.hour_start
+GROUP BY b.record_id, b.hour_start
+"""

@@ -21,6 +21,7 @@ CASES = {
     "segment_rejects": (recordings.segment_rejects, recordings.SEGMENT_REJECTS_SQL),
     "annotation_summary": (recordings.annotation_summary, recordings.ANNOTATION_SUMMARY_SQL),
     "record_summary": (recordings.record_summary, recordings.RECORD_SUMMARY_SQL),
+    "holter_report": (recordings.holter_report, recordings.HOLTER_REPORT_SQL),
     "teager_window": (recordings.teager_window, recordings.TEAGER_WINDOW_SQL),
     "signal_stats_grouped": (recordings.signal_stats_grouped, recordings.SIGNAL_STATS_GROUPED_SQL),
     "replay_duplicates": (signals.replay_duplicates, signals.REPLAY_DUPLICATES_SQL),
