@@ -12,7 +12,8 @@ from beatline.streaming import ingest as streaming
 
 
 def _log_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_log_files(spark, folder, file_glob="signal_log.parquet")
+    # A table is a file or a folder of files. Spark streams from a single file only by a pattern.
+    return stream_log_files(spark, f"{folder.rstrip('/')}/{{signal_log}}.parquet")
 
 
 def ingest_stream(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
