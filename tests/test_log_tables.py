@@ -33,3 +33,8 @@ def test_traffic_of_all_files_is_counted(spark, folder):
 def test_streamed_ingest_reads_all_files(spark, folder):
     assert streams.ingest_stream(spark, folder).count() == 2
     assert streams.raw_archive_stream(spark, folder).count() == 6
+
+
+def test_rejects_of_all_files_are_counted(spark, folder):
+    rows = {(minute(r), r.reason): r.rejects for r in streams.stream_rejects_by_reason(spark, folder).collect()}
+    assert rows == {(0, "null_payload"): 1, (0, "unparseable"): 1, (1, "no_signal"): 1, (2, "null_payload"): 1}
