@@ -9,3 +9,11 @@ from beatline.plans import signals
 def test_signals_are_decomposed_once(spark, data_dir, capsys):
     signals.wavelet_decompose(spark, f"{data_dir}/sf0.001").explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_teager_energy_computes_its_argument_once(spark, capsys):
+    padded = arrays.pad_zero(F.array(F.col("id").cast("double"), F.lit(2.0), F.lit(1.0)), 4)
+    rows = spark.range(3, 4).select(arrays.teager(padded).alias("teager"))
+    rows.explain()
+    assert capsys.readouterr().out.count("array_repeat") == 1
+    assert rows.first().teager == [1.0, 1.0]
