@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from beatline.functions import dsp
 from beatline.functions.stats import grouped_stats
-from beatline.operators.joins import sized_broadcast
+from beatline.operators.joins import sized_broadcast, spread_by
 
 KEYS = ["record_id", "lead"]
 
@@ -43,7 +43,7 @@ def teager_window(samples: DataFrame, lead: int = 0, bucket: int = 1 << 16) -> D
     p = F.col("sample_idx")
     one = samples.where(F.col("lead") == lead).select("record_id", "sample_idx", "value")
     homes = F.array_distinct(F.array(F.floor((p - 1) / bucket), F.floor(p / bucket), F.floor((p + 1) / bucket)))
-    spread = one.withColumn("_b", F.explode(homes))
+    spread = spread_by(one.withColumn("_b", F.explode(homes)), ["record_id", "_b"], one.count())
     w = Window.partitionBy("record_id", "_b").orderBy("sample_idx")
     prev = F.first("value").over(w.rangeBetween(-1, -1))
     nxt = F.first("value").over(w.rangeBetween(1, 1))

@@ -8,6 +8,7 @@ from beatline.functions.stats import exact_median
 from beatline.operators import recordings as rec
 from beatline.operators import rhythm
 from beatline.operators import segments as seg
+from beatline.operators.joins import spread_by
 
 
 def samples_df(spark, rows):
@@ -136,3 +137,8 @@ def test_heart_rate_variability(spark):
     for row in got.values():
         assert row.intervals == 2
         np.testing.assert_allclose([row.mean_ms, row.sdnn_ms, row.rmssd_ms], [1050.0, 50.0, 100.0])
+
+
+def test_tasks_grow_in_number_with_the_rows(spark):
+    rows = spark.range(100).withColumn("k", F.col("id") % 50)
+    assert [spread_by(rows, ["k"], n).rdd.getNumPartitions() for n in (0, 100, 50_000_000)] == [1, 1, 101]
