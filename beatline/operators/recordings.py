@@ -132,11 +132,11 @@ def with_run_start(samples: DataFrame, bucket: int = 1 << 16) -> DataFrame:
     position buckets; the few runs that go on from one bucket to the next take
     their start from a table with one row per bucket, so no task sorts a record.
     """
-    v = F.col("value")
-    rows = (distinct_positions(samples)
-            .select("record_id", F.col("lead").cast("int").alias("lead"), "sample_idx", "value",
-                    F.coalesce(F.abs(v) < float("inf"), F.lit(False)).alias("_ok"),
-                    F.floor(F.col("sample_idx") / bucket).alias("_b")))
+    placed = samples.select("record_id", F.col("lead").cast("int").alias("lead"), "sample_idx", "value",
+                            F.floor(F.col("sample_idx") / bucket).alias("_b"))
+    # Copies of a row share its bucket, so one shuffle serves to drop them and to find the runs.
+    rows = (spread_by(placed, [*KEYS, "_b"], samples.count()).dropDuplicates([*KEYS, "_b", "sample_idx"])
+            .withColumn("_ok", F.coalesce(F.abs("value") < float("inf"), F.lit(False))))
     inside = Window.partitionBy(*KEYS, "_b").orderBy("sample_idx")
     before = F.lag(F.struct("sample_idx", "_ok")).over(inside)
     joined = (F.col("sample_idx") == before["sample_idx"] + 1) & before["_ok"] & F.col("_ok")
@@ -213,5 +213,6 @@ def record_bandpass(samples: DataFrame, chunk: int = RUN_CHUNK, warmup: int = RU
     pieces = F.filter(F.array(home, before, after), lambda c: c.isNotNull())
     spread = (with_run_start(samples).withColumn("_piece", F.explode(pieces))
               .withColumn("_near", F.floor(F.col("run_start") / chunk)))
-    return spread.groupBy(*KEYS, "_near", "_piece").applyInPandas(
+    groups = spread_by(spread, [*KEYS, "_near", "_piece"], samples.count())
+    return groups.groupBy(*KEYS, "_near", "_piece").applyInPandas(
         _bandpass_pieces(chunk, warmup), "record_id string, lead int, sample_idx long, filtered double")

@@ -142,3 +142,10 @@ def test_heart_rate_variability(spark):
 def test_tasks_grow_in_number_with_the_rows(spark):
     rows = spark.range(100).withColumn("k", F.col("id") % 50)
     assert [spread_by(rows, ["k"], n).rdd.getNumPartitions() for n in (0, 100, 50_000_000)] == [1, 1, 101]
+
+
+def test_runs_are_found_with_one_shuffle_of_the_samples(spark, capsys):
+    samples = samples_df(spark, [("r", 0, i, 1.0) for i in range(3)])
+    rec.with_run_start(samples).explain()
+    assert "hashpartitioning(record_id" in (plan := capsys.readouterr().out)
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "sample_idx" in line]
