@@ -1,9 +1,11 @@
 """Segmentations compared with trying all of them, and texts of any length, on made-up words."""
 
+import json
 import random
 import time
+import zlib
 
-from beatline.llm import pieces
+from beatline.llm import pieces, queries
 
 
 def all_ways(lattice, word):
@@ -33,3 +35,12 @@ def test_a_million_characters_without_a_space():
     text = "ontheroad" * 110_000
     assert lattice.decode(lattice.segment(text, 2)[0][1]) == text
     assert time.time() - start < 60
+
+
+def test_every_segmentation_of_a_document_is_returned(spark, tmp_path):
+    texts = {1: "on the road", 2: "", 3: "a"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    lattice = pieces.Lattice(pieces.default_vocabulary())
+    for r in queries.best_segmentations(spark, str(tmp_path)).collect():
+        ways = [zlib.crc32(json.dumps(list(ids), separators=(",", ":")).encode()) for _, ids in lattice.segment(texts[r.doc_id], 3)]
+        assert [r.ids_crc32, *r.others_crc32] == ways and len(r.scores) == len(ways)
