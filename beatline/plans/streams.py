@@ -37,7 +37,7 @@ def _counted(spark: SparkSession, counts: DataFrame, kind: str, keys: list[str])
     ws = new_workspace(spark, kind)
     query = streaming.run_counts(counts, f"{ws.root}/counts", f"{ws.root}/checkpoints/counts")
     query.awaitTermination()
-    return streaming.read_counts(spark, f"{ws.root}/counts", keys)
+    return streaming.read_counts(spark, f"{ws.root}/counts", counts.schema, keys)
 
 
 def messages_per_minute(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from beatline.functions import messages
 from beatline.plans.ingest import Workspace, write_batch
 from beatline.schemas import MESSAGE_SCHEMA, TOPIC
+from beatline.sinks.store import read_or_empty
 
 
 def start(writer, trigger: str | None):
@@ -75,14 +77,17 @@ def minute_rejects(log_stream: DataFrame, topic: str = TOPIC) -> DataFrame:
 def run_counts(counts: DataFrame, out: str, checkpoint: str, trigger: str | None = None):
     """Keep windowed counts in the checkpoint's state; each micro-batch writes its updated windows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{out}/{batch_id}")
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return start(writer, trigger)
 
 
-def read_counts(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Final counts: for every key, the row of the latest micro-batch that updated it."""
-    rows = spark.read.parquet(out)
-    values = [c for c in rows.columns if c not in [*keys, "batch_id"]]
+def read_counts(spark: SparkSession, out: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """Final counts, with the columns of ``schema``: for every key, the row of the latest micro-batch that updated it.
+
+    A log without messages has no micro-batches, so there may be no files.
+    """
+    rows = read_or_empty(spark, out, StructType([*schema.fields, StructField("batch_id", LongType())]))
+    values = [c for c in schema.names if c not in keys]
     latest = F.max_by(F.struct(*values), "batch_id")
     return rows.groupBy(*keys).agg(latest.alias("_l")).select(*keys, "_l.*")

@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from beatline.functions import messages
 from beatline.plans import streams
 from beatline.schemas import LOG_SCHEMA, TOPIC
 
@@ -38,3 +39,15 @@ def test_streamed_ingest_reads_all_files(spark, folder):
 def test_rejects_of_all_files_are_counted(spark, folder):
     rows = {(minute(r), r.reason): r.rejects for r in streams.stream_rejects_by_reason(spark, folder).collect()}
     assert rows == {(0, "null_payload"): 1, (0, "unparseable"): 1, (1, "no_signal"): 1, (2, "null_payload"): 1}
+
+
+def test_log_without_messages_has_no_counts(spark, tmp_path):
+    (tmp_path / "signal_log.parquet").mkdir()
+    assert streams.stream_rejects_by_reason(spark, str(tmp_path)).collect() == []
+    assert streams.messages_per_minute(spark, str(tmp_path)).collect() == []
+
+
+def test_reject_reasons_parse_each_message_once(spark, folder, capsys):
+    log = spark.read.parquet(f"{folder}/signal_log.parquet")
+    messages.with_reject_reason(log).where("reason is not null").select("timestamp", "reason").explain()
+    assert capsys.readouterr().out.count("from_json") == 1
