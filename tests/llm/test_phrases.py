@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from beatline.llm import phrases
@@ -42,6 +43,35 @@ def test_phrases_equal_plain_counting(spark, monkeypatch):
     assert phrases.mine(docs.withColumn("text", F.lit(None).cast("string"))).count() == 0
 
 
+def test_longer_texts_do_not_give_more_partial_counts_per_phrase(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SLICE", 500)
+    text = " ".join(f"w{i}" for i in range(60))
+    every = np.full(1 << phrases.MARKS - 3, 255, np.uint8)
+    texts = spark.range(4_000, numPartitions=40).select(F.lit("en").alias("lang"), F.lit(text.encode()).alias("text"))
+    rows = phrases.partial_counts(texts, every, every, 2).toPandas()
+    assert rows["phrase"].nunique() == 60 + 59
+    assert len(rows) <= spark.sparkContext.defaultParallelism * (60 + 59 + 1)
+    assert set(rows.groupby(["size", "phrase"])["count"].sum()) == {4_000}
+    assert rows.loc[rows["size"] == 0, "count"].sum() == 4_000 * 60
+
+
+def test_sums_of_counts_are_whole_in_bounded_memory():
+    rng = random.Random(5)
+    batches = [pa.RecordBatch.from_pylist([{"lang": "en", "size": 1, "phrase": rng.choice([None, b"%d" % rng.randrange(900)]),
+                                            "count": rng.randrange(1, 9)} for _ in range(100)]) for _ in range(80)]
+    want = Counter()
+    for row in pa.Table.from_batches(batches).to_pylist():
+        want[row["phrase"]] += row["count"]
+    for most, fewest, largest in ((10**8, len(want), len(want)), (9_000, len(want) + 1, 7_999)):
+        got, rows = Counter(), 0
+        for batch in phrases.summed(iter(batches), most):
+            rows += len(batch)
+            for row in batch.to_pylist():
+                got[row["phrase"]] += row["count"]
+        assert got == want and fewest <= rows <= largest
+    assert list(phrases.summed(iter([]), 10)) == []
+
+
 def test_summaries_keep_every_frequent_key_in_bounded_memory():
     rng = np.random.default_rng(2)
     often = np.repeat(np.arange(50, dtype=np.uint64), 100)
